@@ -11,15 +11,18 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-def _normalize_one(value):
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value).strip().lower()
+def _normalizer():
+    # Built inside a function so the UDF is shipped to workers by value and needs no package
+    # installed on them.
+    def normalize_one(value):
+        if value is None:
+            return None
+        return unicodedata.normalize("NFC", value).strip().lower()
 
+    def normalize_batch(values: pd.Series) -> pd.Series:
+        return values.map(normalize_one)
 
-@pandas_udf(T.StringType())
-def _normalize_batch(values: pd.Series) -> pd.Series:
-    return values.map(_normalize_one)
+    return pandas_udf(normalize_batch, T.StringType())
 
 
 def normalized_text(c: Column | str) -> Column:
@@ -28,7 +31,7 @@ def normalized_text(c: Column | str) -> Column:
     Spark has no Unicode normalisation function, so this is an Arrow-batched pandas UDF; it is
     applied to distinct values only by the callers, never to every row of a large table.
     """
-    return _normalize_batch(F.col(c) if isinstance(c, str) else c)
+    return _normalizer()(F.col(c) if isinstance(c, str) else c)
 
 
 def url_host(c: Column | str) -> Column:
