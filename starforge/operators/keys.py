@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import checkpoint_dir
+from starforge.session import scratch_dir
 
 _PART = "__sk_part"
 _SEQ = "__sk_seq"
@@ -29,9 +29,14 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table below the checkpoint folder and continue from the copy.
+
+    This cuts the lineage like ``checkpoint()``, but the copy is columnar and compressed, and
+    later reads prune columns.
+    """
+    path = f"{scratch_dir(df.sparkSession, 'stage')}/data"
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def assign_surrogate_keys(

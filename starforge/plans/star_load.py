@@ -36,6 +36,7 @@ from starforge.operators.dimensions import load_dimension
 from starforge.operators.facts import load_fact
 from starforge.operators.flatten import flatten_postings, posting_rejects_batch, staged_row_count
 from starforge.operators.keys import assign_surrogate_keys
+from starforge.session import scratch_dir
 
 # A batch table up to this many files (about 100 bytes each) is broadcast to the postings scan;
 # beyond it the join is left to a sort-merge join with skew splitting.
@@ -92,6 +93,7 @@ class StarLoad:
     num_partitions: int | None = None
     calendar_start: str = CALENDAR_START
     calendar_days: int = CALENDAR_DAYS
+    materialize_staging: bool = True
 
     @property
     def spark(self) -> SparkSession:
@@ -112,11 +114,21 @@ class StarLoad:
 
     @cached_property
     def staging(self) -> DataFrame:
-        """Staging rows of every accepted batch, with ``load_id`` and ``load_ts``."""
+        """Staging rows of every accepted batch, with ``load_id`` and ``load_ts``.
+
+        Written once as a Parquet table below the checkpoint folder and read back, so the six
+        dimension and two fact loads scan only the columns each needs instead of re-reading and
+        re-exploding the postings eight times.
+        """
         tagged = self.postings.join(self.accepted_batches, "source_file")
-        return flatten_postings(
+        rows = flatten_postings(
             tagged, keep_empty=self.keep_empty, carry=("source_file", "record_no", "load_id", "load_ts")
         )
+        if not self.materialize_staging:
+            return rows
+        path = f"{scratch_dir(self.spark, 'staging')}/staging"
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def last_accepted_load_id(self) -> int | None:
@@ -165,6 +177,21 @@ class StarLoad:
         current = self.existing.get(table)
         return appended if current is None else current.select(*appended.columns).unionByName(appended)
 
+    def prepare(self, max_parallel: int = 6) -> "StarLoad":
+        """Compute every dimension, then both facts, submitting independent loads concurrently.
+
+        The six dimension loads do not depend on each other, nor do the two fact loads, so
+        their Spark jobs run side by side instead of one after another.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        # Stage once before the concurrent readers start.
+        _ = self.staging
+        with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+            list(pool.map(self.dimension, [d.table for d in DIMENSIONS]))
+            list(pool.map(self.fact, [f.table for f in FACTS]))
+        return self
+
     def calendar(self) -> DataFrame:
         return build_dim_date(self.spark, self.calendar_start, self.calendar_days, self.load_ts)
 
@@ -245,18 +272,21 @@ def run_load(
         existing=warehouse.existing_tables(before_load_id=first),
     )
     batches = load.batches
+    last = first + load.batch_count - 1
+    run = f"{first}-{last}"
     now = F.lit(default_load_ts()).cast("timestamp_ntz")
     warehouse.append_log(
         batches.select("load_id", "source_file", "load_ts", F.lit("started").alias("status"),
-                       F.lit(0).alias("writes_done"), now.alias("logged_at"))
+                       F.lit(0).alias("writes_done"), now.alias("logged_at"), F.lit(run).alias("run"))
     )
+    load.prepare()
     for done, table in enumerate(WRITE_ORDER, start=1):
         if table == STAGING_TABLE:
             warehouse.replace_staging(load.staging_table())
         elif table in DIMENSIONS_BY_TABLE:
-            warehouse.write_loads(table, load.dimension(table))
+            warehouse.write_loads(table, load.dimension(table), run)
         else:
-            warehouse.write_loads(table, load.fact(table))
+            warehouse.write_loads(table, load.fact(table), run)
         if stop_after is not None and done >= stop_after:
             raise LoadInterrupted(f"stopped after {done} writes")
     warehouse.write_calendar(load.calendar())
@@ -268,6 +298,7 @@ def run_load(
             F.when(F.col("accepted"), F.lit("complete")).otherwise(F.lit("rejected")).alias("status"),
             F.lit(len(WRITE_ORDER)).alias("writes_done"),
             now.alias("logged_at"),
+            F.lit(run).alias("run"),
         )
     )
     return load
