@@ -73,6 +73,7 @@ def load_fact(
     existing: DataFrame | None = None,
     null_safe: bool = False,
     num_partitions: int | None = None,
+    small_input: bool = False,
 ) -> DataFrame:
     """The rows a load appends to the fact table, keys continuing the current maximum.
 
@@ -81,6 +82,6 @@ def load_fact(
     """
     rows = fact_rows(staging, spec, dimensions, null_safe)
     keyed = assign_surrogate_keys(
-        rows, ["load_id", *spec.columns], spec.id_col, max_key(existing, spec.id_col), num_partitions
+        rows, ["load_id", *spec.columns], spec.id_col, max_key(existing, spec.id_col), num_partitions, small_input
     )
     return keyed.select(spec.id_col, *spec.columns, F.col("load_ts").alias("insert_date"), "load_id")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.session import scratch_dir
@@ -45,12 +45,21 @@ def assign_surrogate_keys(
     id_col: str,
     start: int | Column = 0,
     num_partitions: int | None = None,
+    small_input: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start + 1, start + 2, ...`` in ``order_by`` order.
 
     String columns sort by code point and NULLs sort last. ``start`` is the current maximum key
     of the table being appended to. The result is materialized.
+
+    ``small_input`` is for callers that have checked the input is small (at most a few hundred
+    thousand rows, such as one landing file): it numbers with a single ordered window, skipping
+    the sampling and the count.
     """
+    if small_input:
+        base = start if isinstance(start, Column) else F.lit(start)
+        rank = F.row_number().over(Window.orderBy(*_order(order_by)))
+        return materialize(df.withColumn(id_col, (base.cast("long") + rank).cast("long")))
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by)

@@ -32,7 +32,7 @@ from starforge.model import (
     STAR_TABLES,
 )
 from starforge.operators.calendar import build_dim_date
-from starforge.operators.dimensions import load_dimension
+from starforge.operators.dimensions import load_dimensions
 from starforge.operators.facts import load_fact
 from starforge.operators.flatten import flatten_postings, posting_rejects_batch, staged_row_count
 from starforge.operators.keys import assign_surrogate_keys
@@ -41,6 +41,9 @@ from starforge.session import scratch_dir
 # A batch table up to this many files (about 100 bytes each) is broadcast to the postings scan;
 # beyond it the join is left to a sort-merge join with skew splitting.
 BATCH_BROADCAST_ROWS = 1_000_000
+# Runs staging at most this many rows number their keys with one ordered window instead of the
+# distributed numbering (the usual case for a single incoming file).
+SMALL_RUN_ROWS = 200_000
 
 
 def default_load_ts() -> _dt.datetime:
@@ -53,6 +56,7 @@ def number_batches(
     keep_empty: bool = False,
     first_load_id: int = 1,
     load_ts: _dt.datetime | None = None,
+    few_files: bool = False,
 ) -> DataFrame:
     """One row per landing file: its ``load_id``, load time, acceptance and staged row count.
 
@@ -64,7 +68,9 @@ def number_batches(
         F.max(posting_rejects_batch(keep_empty)).alias("_rejected"),
         F.sum(staged_row_count(keep_empty)).cast("long").alias("staged_rows"),
     )
-    numbered = assign_surrogate_keys(files, ["file_modified", "source_file"], "load_id", first_load_id - 1)
+    numbered = assign_surrogate_keys(
+        files, ["file_modified", "source_file"], "load_id", first_load_id - 1, small_input=few_files
+    )
     return numbered.select(
         "load_id",
         "source_file",
@@ -94,6 +100,9 @@ class StarLoad:
     calendar_start: str = CALENDAR_START
     calendar_days: int = CALENDAR_DAYS
     materialize_staging: bool = True
+    # "auto" numbers keys in one window for runs staging few rows and in parallel otherwise;
+    # "distributed" and "single" force one way.
+    numbering: str = "auto"
 
     @property
     def spark(self) -> SparkSession:
@@ -101,7 +110,9 @@ class StarLoad:
 
     @cached_property
     def batches(self) -> DataFrame:
-        return number_batches(self.postings, self.keep_empty, self.first_load_id, self.load_ts)
+        return number_batches(
+            self.postings, self.keep_empty, self.first_load_id, self.load_ts, few_files=self.numbering == "single"
+        )
 
     @cached_property
     def batch_count(self) -> int:
@@ -130,6 +141,13 @@ class StarLoad:
         rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
+    @cached_property
+    def small_run(self) -> bool:
+        if self.numbering != "auto":
+            return self.numbering == "single"
+        staged = self.batches.where("accepted").agg(F.sum("staged_rows")).first()[0]
+        return int(staged or 0) <= SMALL_RUN_ROWS
+
     @cached_property
     def last_accepted_load_id(self) -> int | None:
         return self.batches.where("accepted").agg(F.max("load_id")).first()[0]
@@ -145,11 +163,12 @@ class StarLoad:
         return {}
 
     def dimension(self, table: str) -> DataFrame:
-        """Members this run appends to a dimension."""
-        if table not in self._dimension_appends:
-            spec = DIMENSIONS_BY_TABLE[table]
-            self._dimension_appends[table] = load_dimension(
-                self.staging, spec, self.existing.get(table), self.null_safe, self.num_partitions
+        """Members this run appends to a dimension (all six are computed together once)."""
+        if not self._dimension_appends:
+            self._dimension_appends.update(
+                load_dimensions(
+                    self.staging, DIMENSIONS, self.existing, self.null_safe, self.num_partitions, self.small_run
+                )
             )
         return self._dimension_appends[table]
 
@@ -168,7 +187,7 @@ class StarLoad:
             spec = FACTS_BY_TABLE[table]
             dims = {lk.dimension: self.full_dimension(lk.dimension) for lk in spec.lookups}
             self._fact_appends[table] = load_fact(
-                self.staging, spec, dims, self.existing.get(table), self.null_safe, self.num_partitions
+                self.staging, spec, dims, self.existing.get(table), self.null_safe, self.num_partitions, self.small_run
             )
         return self._fact_appends[table]
 
@@ -178,17 +197,17 @@ class StarLoad:
         return appended if current is None else current.select(*appended.columns).unionByName(appended)
 
     def prepare(self, max_parallel: int = 6) -> "StarLoad":
-        """Compute every dimension, then both facts, submitting independent loads concurrently.
+        """Compute the dimensions (in one pass), then both facts side by side.
 
-        The six dimension loads do not depend on each other, nor do the two fact loads, so
-        their Spark jobs run side by side instead of one after another.
+        The two fact loads do not depend on each other, so their Spark jobs are submitted
+        concurrently instead of one after another.
         """
         from concurrent.futures import ThreadPoolExecutor
 
         # Stage once before the concurrent readers start.
-        _ = self.staging
+        _ = self.staging, self.small_run
+        self.dimension(DIMENSIONS[0].table)
         with ThreadPoolExecutor(max_workers=max_parallel) as pool:
-            list(pool.map(self.dimension, [d.table for d in DIMENSIONS]))
             list(pool.map(self.fact, [f.table for f in FACTS]))
         return self
 
@@ -249,6 +268,7 @@ def run_load(
     keep_empty: bool = False,
     null_safe: bool = False,
     stop_after: int | None = None,
+    numbering: str = "auto",
 ) -> StarLoad:
     """Load consecutive batches into ``warehouse`` (a :class:`starforge.sources.warehouse.Warehouse`).
 
@@ -270,6 +290,7 @@ def run_load(
         first_load_id=first,
         load_ts=ts,
         existing=warehouse.existing_tables(before_load_id=first),
+        numbering=numbering,
     )
     batches = load.batches
     last = first + load.batch_count - 1

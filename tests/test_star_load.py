@@ -65,10 +65,10 @@ def _nulls_last(t):
     return tuple((x is None, "" if x is None else x) for x in t)
 
 
-def _compare_with_model(spark, postings, **options):
+def _compare_with_model(spark, postings, numbering="auto", **options):
     rows = [r.asDict(recursive=True) for r in postings.collect()]
     model = loop_model.run(loop_model.records_from_rows(rows), **options)
-    load = StarLoad(postings, **options)
+    load = StarLoad(postings, numbering=numbering, **options)
     for d in DIMENSIONS:
         got = sorted(
             (r[0], tuple(r[1:-1]), r[-1])
@@ -83,12 +83,13 @@ def _compare_with_model(spark, postings, **options):
     assert staged == expect
 
 
-def test_sf0001_matches_file_by_file_model(spark, sf0001):
-    _compare_with_model(spark, spark.read.parquet(f"{sf0001}/postings.parquet"))
+@pytest.mark.parametrize("numbering", ["distributed", "single"])
+def test_sf0001_matches_file_by_file_model(spark, sf0001, numbering):
+    _compare_with_model(spark, spark.read.parquet(f"{sf0001}/postings.parquet"), numbering=numbering)
 
 
 def test_odd_rows_match_file_by_file_model(spark, data_root):
-    _compare_with_model(spark, spark.read.parquet(str(data_root / "odd" / "postings.parquet")))
+    _compare_with_model(spark, spark.read.parquet(str(data_root / "odd" / "postings.parquet")), numbering="distributed")
 
 
 def test_null_safe_and_keep_empty_match_model(spark, sf0001):
@@ -99,7 +100,7 @@ def test_null_safe_and_keep_empty_match_model(spark, sf0001):
 
 def test_keys_do_not_depend_on_partitioning(spark, sf0001):
     postings = spark.read.parquet(f"{sf0001}/postings.parquet")
-    a = StarLoad(postings, num_partitions=3).table("dim_applicant").select("dim_applicant_id", "first_name", "last_name")
-    b = StarLoad(postings.repartition(7), num_partitions=11).table("dim_applicant").select(
+    a = StarLoad(postings, num_partitions=3, numbering="distributed").table("dim_applicant").select("dim_applicant_id", "first_name", "last_name")
+    b = StarLoad(postings.repartition(7), num_partitions=11, numbering="distributed").table("dim_applicant").select(
         "dim_applicant_id", "first_name", "last_name")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
