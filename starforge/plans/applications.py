@@ -255,3 +255,29 @@ def adverts_by_status_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("adverts"), F.avg("active_days").alias("avg_active_days")
     )
 
+
+
+# Reference SQL (DuckDB dialect) over the postings table.
+
+DEDUP_APPLICATIONS_SQL = """
+WITH e AS (
+  SELECT p.file_modified, p.source_file, p.record_no, p.id, p.company, p.sector, p.city, p.title,
+         a.firstName AS first_name, a.lastName AS last_name, a.applicationDate AS application_date, a.age
+  FROM postings p, unnest(p.applicants) AS t(a)
+  WHERE p.id IS NOT NULL AND a IS NOT NULL),
+r AS (
+  SELECT id, first_name, last_name, application_date, file_modified, source_file, record_no,
+         any_value(company) AS company, any_value(sector) AS sector, any_value(city) AS city,
+         any_value(title) AS title, min(age) AS age
+  FROM e GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, first_name, last_name, application_date
+                               ORDER BY file_modified DESC, source_file DESC, record_no DESC) AS rn,
+         min(file_modified) OVER (PARTITION BY id, first_name, last_name, application_date) AS first_seen
+  FROM r)
+SELECT id, first_name, last_name, application_date,
+       CASE WHEN application_date BETWEEN -62135596800 AND 253402300799
+            THEN CAST(DATE '1970-01-01' + CAST(floor(application_date / 86400) AS INTEGER) AS DATE) END AS application_day,
+       company, sector, city, title, age, first_seen
+FROM ranked WHERE rn = 1
+"""

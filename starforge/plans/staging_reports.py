@@ -214,3 +214,36 @@ def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
         epoch_to_timestamp("newest").alias("newest_publication"),
         lag.alias("lag_days"),
     ).where(F.col("lag_days") > 30)
+
+
+# Reference SQL (DuckDB dialect) over the postings table, stating what the Spark jobs return.
+
+FLATTEN_POSTINGS_SQL = """
+SELECT source_file, record_no, CAST(i - 1 AS INTEGER) AS element_no,
+       id, title, company, sector, city,
+       adverts.activeDays AS adverts_activedays, adverts.applyUrl AS adverts_applyurl,
+       adverts.id AS adverts_id, adverts.publicationDateTime AS adverts_publicationdatetime,
+       adverts.status AS adverts_status,
+       applicants[i].age AS applicants_age, applicants[i].applicationDate AS applicants_applicationdate,
+       applicants[i].firstName AS applicants_firstname, applicants[i].lastName AS applicants_lastname
+FROM postings, range(1, len(applicants) + 1) AS r(i)
+"""
+
+DROPPED_POSTINGS_SQL = """
+SELECT source_file, record_no, id, adverts.id AS adverts_id,
+       CASE WHEN applicants IS NULL THEN 'null_list' ELSE 'empty_list' END AS reason
+FROM postings
+WHERE applicants IS NULL OR len(applicants) = 0
+"""
+
+LATE_FILES_SQL = """
+WITH f AS (
+  SELECT source_file, max(file_modified) AS file_modified,
+         max(CASE WHEN adverts.publicationDateTime BETWEEN 0 AND 99999999999
+                  THEN adverts.publicationDateTime END) AS newest
+  FROM postings GROUP BY source_file)
+SELECT source_file, file_modified, to_timestamp(newest)::TIMESTAMP AS newest_publication,
+       CAST(floor((epoch(file_modified) - newest) / 86400) AS INTEGER) AS lag_days
+FROM f
+WHERE newest IS NOT NULL AND floor((epoch(file_modified) - newest) / 86400) > 30
+"""
