@@ -124,23 +124,29 @@ class StarLoad:
         return F.broadcast(accepted) if self.batch_count <= BATCH_BROADCAST_ROWS else accepted
 
     @cached_property
-    def staging(self) -> DataFrame:
-        """Staging rows of every accepted batch, with ``load_id`` and ``load_ts``.
-
-        Written once as a Parquet table below the checkpoint folder and read back, so the six
-        dimension and two fact loads scan only the columns each needs instead of re-reading and
-        re-exploding the postings eight times.
-        """
+    def staging_rows(self) -> DataFrame:
+        """Staging rows of every accepted batch, with ``load_id`` and ``load_ts`` (not written)."""
         tagged = self.postings.join(self.accepted_batches, "source_file")
-        rows = flatten_postings(
+        return flatten_postings(
             tagged, keep_empty=self.keep_empty, carry=("source_file", "record_no", "load_id", "load_ts")
         )
+
+    @cached_property
+    def staging(self) -> DataFrame:
+        """The staging rows written once as a Parquet table below the checkpoint folder.
+
+        Used when several loads read staging (a full run, or a fact with its dimensions): each
+        then scans only the columns it needs instead of re-reading and re-exploding the postings.
+        """
         if not self.materialize_staging:
-            return rows
+            return self.staging_rows
         path = f"{scratch_dir(self.spark, 'staging')}/staging"
-        rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        self.staging_rows.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _staged(self) -> DataFrame:
+        return self.__dict__.get("staging", self.staging_rows)
+
     @cached_property
     def small_run(self) -> bool:
         if self.numbering != "auto":
@@ -155,21 +161,26 @@ class StarLoad:
     def staging_table(self) -> DataFrame:
         """What the staging table holds after the run: the last accepted batch's rows."""
         last = self.last_accepted_load_id
-        rows = self.staging.where(F.col("load_id") == F.lit(last if last is not None else -1))
+        rows = self._staged().where(F.col("load_id") == F.lit(last if last is not None else -1))
         return rows.select(*STAGING_COLUMNS)
 
     @cached_property
     def _dimension_appends(self) -> dict[str, DataFrame]:
         return {}
 
-    def dimension(self, table: str) -> DataFrame:
-        """Members this run appends to a dimension (all six are computed together once)."""
-        if not self._dimension_appends:
+    def compute_dimensions(self, tables) -> None:
+        """Compute the appends of the given dimensions that are not known yet, in one pass."""
+        missing = [DIMENSIONS_BY_TABLE[t] for t in tables if t not in self._dimension_appends]
+        if missing:
             self._dimension_appends.update(
                 load_dimensions(
-                    self.staging, DIMENSIONS, self.existing, self.null_safe, self.num_partitions, self.small_run
+                    self._staged(), missing, self.existing, self.null_safe, self.num_partitions, self.small_run
                 )
             )
+
+    def dimension(self, table: str) -> DataFrame:
+        """Members this run appends to a dimension."""
+        self.compute_dimensions([table])
         return self._dimension_appends[table]
 
     def full_dimension(self, table: str) -> DataFrame:
@@ -185,9 +196,11 @@ class StarLoad:
         """Rows this run appends to a fact table."""
         if table not in self._fact_appends:
             spec = FACTS_BY_TABLE[table]
+            _ = self.staging
+            self.compute_dimensions([lk.dimension for lk in spec.lookups])
             dims = {lk.dimension: self.full_dimension(lk.dimension) for lk in spec.lookups}
             self._fact_appends[table] = load_fact(
-                self.staging, spec, dims, self.existing.get(table), self.null_safe, self.num_partitions, self.small_run
+                self._staged(), spec, dims, self.existing.get(table), self.null_safe, self.num_partitions, self.small_run
             )
         return self._fact_appends[table]
 
@@ -206,7 +219,7 @@ class StarLoad:
 
         # Stage once before the concurrent readers start.
         _ = self.staging, self.small_run
-        self.dimension(DIMENSIONS[0].table)
+        self.compute_dimensions([d.table for d in DIMENSIONS])
         with ThreadPoolExecutor(max_workers=max_parallel) as pool:
             list(pool.map(self.fact, [f.table for f in FACTS]))
         return self

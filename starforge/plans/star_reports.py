@@ -267,7 +267,7 @@ def redelivered_fact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame
         "publication_day",
         "adverts_activedays",
     ]
-    rows = load.staging.select(
+    rows = load.staging_rows.select(
         "load_id", *state[:8], epoch_to_date("adverts_publicationdatetime").alias("publication_day"), "adverts_activedays"
     ).distinct()
     return (
