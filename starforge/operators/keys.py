@@ -60,11 +60,13 @@ def assign_surrogate_keys(
         base = start if isinstance(start, Column) else F.lit(start)
         rank = F.row_number().over(Window.orderBy(*_order(order_by)))
         return materialize(df.withColumn(id_col, (base.cast("long") + rank).cast("long")))
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by)
+    # Without an explicit count, adaptive execution sizes the range partitions from the data
+    # (merging neighbours, which keeps the ranges in order); numbering uses whatever partitions
+    # actually run, so either way the keys are the same.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     tagged = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
