@@ -38,10 +38,13 @@ def flatten_postings(
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     carried = [c for c in carry if c in postings.columns]
-    exploded = postings.select(
+    # Lift the advert fields before exploding, so later projections can prune unused columns
+    # and nested fields all the way down to the scan.
+    lifted = postings.select(*carried, *POSTING_COLUMNS, *advert_columns(), "applicants")
+    exploded = lifted.select(
         *carried,
         *POSTING_COLUMNS,
-        *advert_columns(),
+        *ADVERT_FIELDS,
         explode("applicants").alias("element_no", "_applicant"),
     )
     return exploded.select(

@@ -28,7 +28,8 @@ APPLICATION_KEY = ["id", "first_name", "last_name", "application_date"]
 
 def application_elements(postings: DataFrame) -> DataFrame:
     """Non-NULL applicant elements of postings with an id, with their record's attributes."""
-    exploded = postings.where(F.col("id").isNotNull()).select(
+    # Project before exploding, so the scan reads only the nested fields used here.
+    needed = postings.where(F.col("id").isNotNull()).select(
         *RECORD_ORDER,
         "id",
         "company",
@@ -36,6 +37,10 @@ def application_elements(postings: DataFrame) -> DataFrame:
         "city",
         "title",
         F.col("adverts.publicationDateTime").alias("publication"),
+        "applicants",
+    )
+    exploded = needed.select(
+        *RECORD_ORDER, "id", "company", "sector", "city", "title", "publication",
         F.posexplode("applicants").alias("element_no", "a"),
     )
     return exploded.where(F.col("a").isNotNull()).select(
