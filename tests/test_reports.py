@@ -198,13 +198,13 @@ def test_learned_fill_ins_meet_quality_laws(spark, odd, records):
         if r["sector"] is not None and r["company"] is not None:
             counts[r["company"]][r["sector"]] += 1
     got = {(s, n): p for s, n, p in learning.impute_missing_sector(spark, odd).collect()}
-    judged = hits = 0
+    checked = hits = 0
     for r in records:
         if r["sector"] is None and r["company"] is not None and r["company"] in counts:
-            judged += 1
+            checked += 1
             best = min(counts[r["company"]].items(), key=lambda kv: (-kv[1], kv[0]))[0]
             hits += got.get((r["source_file"], r["record_no"])) == best
-    assert judged == 0 or hits >= 0.9 * judged
+    assert checked == 0 or hits >= 0.9 * checked
     scored = learning.predict_applicant_count(spark, odd).collect()
     actual = sorted(r["actual"] for r in scored)
     median = actual[(len(actual) - 1) // 2]
