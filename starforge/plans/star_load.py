@@ -294,8 +294,7 @@ def run_load(
     from starforge.sources.warehouse import WRITE_ORDER, LoadInterrupted
 
     first = first_load_id or warehouse.next_load_id()
-    logged = warehouse.logged_load_times()
-    ts = logged.get(first) or load_ts or default_load_ts()
+    ts = warehouse.logged_load_time(first) or load_ts or default_load_ts()
     load = StarLoad(
         postings,
         keep_empty=keep_empty,
