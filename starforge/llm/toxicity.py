@@ -5,6 +5,9 @@ apart. Word beginnings let an unseen ending still match. The examples' vectors l
 index whose postings are cut into blocks with the largest weight of each. A search bounds every
 block from those, opens the most promising first, and stops when no other can hold a nearer
 example, so its neighbours are exact. They vote by their cosine.
+
+Term 0 stands for any word. It is in every text, so its IDF is the lowest, and its frequency makes
+a marked word weigh more in a short text than in a long one.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from starforge.llm.lookup import KeyTable
 from starforge.llm.texts import ALPHANUMERIC, LOWER_VALUES, slices, utf8, word_hashes, words
 from starforge.sources.tables import read_table
 
-PREFIXES = (4, 5, 6)
+PREFIXES = (4, 6, 8)
 SAMPLE_ROWS = 20_000
 MAX_TERMS = 4096
 MIN_EVIDENCE = 12.0
@@ -45,8 +48,8 @@ class Neighbours:
     """An inverted index of labelled examples with block maxima."""
 
     def __init__(self, vocabulary: np.ndarray, idf: np.ndarray, examples: list[tuple[int, int, list[int], list[int]]], base_rate: float):
-        """``examples`` holds id, label, term numbers and counts; ``base_rate`` is the share of
-        label 1 among examples without any term."""
+        """``examples`` holds id, label, term numbers and counts; ``idf`` has a value more than the
+        vocabulary, for term 0; ``base_rate`` is the share of label 1 among all examples."""
         self.table, self.idf, self.base_rate = KeyTable(vocabulary), idf, base_rate
         self.ids = np.array([e[0] for e in examples], object)
         self.labels = np.array([e[1] for e in examples], np.float64)
@@ -59,10 +62,10 @@ class Neighbours:
         postings = postings[np.lexsort((postings[:, 1], postings[:, 0]))]
         term, self.example, self.weight = postings[:, 0].astype(int), postings[:, 1].astype(int), postings[:, 2]
         block = term * self.blocks + self.example // BLOCK
-        self.upto = np.searchsorted(block, np.arange(len(vocabulary) * self.blocks + 1))
-        self.largest = np.zeros(len(vocabulary) * self.blocks)
+        self.upto = np.searchsorted(block, np.arange(len(idf) * self.blocks + 1))
+        self.largest = np.zeros(len(idf) * self.blocks)
         np.maximum.at(self.largest, block, self.weight)
-        self.largest = self.largest.reshape(len(vocabulary), self.blocks)
+        self.largest = self.largest.reshape(len(idf), self.blocks)
         self.answers: dict[bytes, tuple[float, list]] = {}
 
     def weights(self, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -71,7 +74,7 @@ class Neighbours:
         return weights / np.sqrt((weights**2).sum())
 
     def nearest(self, numbers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines; equally near ones go by their order."""
+        """The nearest examples and their cosines, with all that are as near as the last of them."""
         bounds = weights @ self.largest[numbers]
         order = np.argsort(-bounds, kind="stable")
         found, cosines, least = np.zeros(0, int), np.zeros(0), 0.0
@@ -85,33 +88,38 @@ class Neighbours:
             examples, which = np.unique(self.example[places], return_inverse=True)
             found = np.concatenate([found, examples])
             cosines = np.concatenate([cosines, np.bincount(which, query * self.weight[places], len(examples))])
-            best = np.lexsort((found, -np.round(cosines, 9)))[:NEIGHBOURS]
-            found, cosines = found[best], cosines[best]
-            least = cosines[-1] if len(best) == NEIGHBOURS else 0.0
+            cosines = np.round(cosines, 9)
+            if len(found) > NEIGHBOURS:
+                least = -np.partition(-cosines, NEIGHBOURS - 1)[NEIGHBOURS - 1]
+                found, cosines = found[cosines >= least], cosines[cosines >= least]
             at, width = at + width, width * 2
-        return found, cosines
+        best = np.lexsort((found, -cosines))
+        return found[best], cosines[best]
 
     def score(self, numbers: np.ndarray, counts: np.ndarray) -> tuple[float, list]:
         """The votes for label 1 by squared cosine, and the ids of the examples that voted."""
         if not len(numbers) or not len(self.labels):
             return self.base_rate, []
-        key = numbers.astype(np.int32).tobytes() + counts.astype(np.int32).tobytes()
+        weights = self.weights(numbers, counts)
+        key = numbers.astype(np.int32).tobytes() + weights.tobytes()
         if key not in self.answers:
             if len(self.answers) >= 1 << 16:
                 self.answers.clear()
-            found, cosines = self.nearest(numbers, self.weights(numbers, counts))
+            found, cosines = self.nearest(numbers, weights)
             votes = cosines**2
             score = (votes @ self.labels[found] + PRIOR_WEIGHT * self.base_rate) / (votes.sum() + PRIOR_WEIGHT)
-            self.answers[key] = min(max(float(score), 0.0), 1.0), self.ids[found].tolist()
+            self.answers[key] = min(max(float(score), 0.0), 1.0), self.ids[found[:NEIGHBOURS]].tolist()
         return self.answers[key]
 
 
 def _counted(data: np.ndarray, offsets: np.ndarray, table: KeyTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Known terms of all texts: number, count, and len + 1 offsets of each text's terms."""
     found, text = terms(data, offsets)
-    number = table.find(found)
-    known = number >= 0
-    pairs, counts = np.unique(text[known] << 32 | number[known], return_counts=True)
+    number = table.find(found) + 1
+    known = number > 0
+    size = np.diff(words(data, offsets, ALPHANUMERIC)[2])
+    pairs = np.concatenate([text[known] << 32 | number[known], np.repeat(np.arange(len(size)), size) << 32])
+    pairs, counts = np.unique(pairs, return_counts=True)
     return pairs & 0xFFFFFFFF, counts, np.searchsorted(pairs >> 32, np.arange(len(offsets)))
 
 
@@ -154,7 +162,7 @@ def fit(docs: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str =
     useful = useful.where(F.col("n1") * max(n0, 1) > (F.col("n") - F.col("n1")) * max(n1, 1))
     chosen = useful.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).toArrow()
     vocabulary = chosen.column("term").to_numpy().view(np.uint64)
-    idf = np.log((n0 + n1 + 1) / (chosen.column("n").to_numpy() + 1)) + 1
+    idf = np.log((n0 + n1 + 1) / (np.append(n0 + n1, chosen.column("n").to_numpy()) + 1)) + 1
     shipped = spark.sparkContext.broadcast(vocabulary)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,17 +174,15 @@ def fit(docs: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str =
 
     kind = rows.schema["id"].dataType.simpleString()
     found = rows.mapInArrow(vectors, f"id {kind}, label int, numbers array<int>, counts array<int>")
-    bare = found.where("size(numbers) = 0").agg(F.avg("label")).first()[0]
-    examples = found.where("size(numbers) > 0").toArrow().to_pydict() if len(vocabulary) else {"id": []}
-    listed = sorted(zip(*examples.values()), key=lambda e: (e[0] is None, e[0], e[1], e[2], e[3])) if examples["id"] else []
-    return Neighbours(vocabulary, idf, listed, float(bare if bare is not None else n1 / max(n0 + n1, 1)))
+    examples = found.where("size(numbers) > 0").toArrow().to_pydict()
+    listed = sorted(zip(*examples.values()), key=lambda e: (e[0] is None, e[0] or 0, e[1:]))
+    return Neighbours(vocabulary, idf, listed, n1 / max(n0 + n1, 1))
 
 
 def score_toxicity(docs: DataFrame, index: Neighbours, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``text``, ``score`` (0 to 1) and ``evidence``, the ids of the nearest examples.
+    """``id``, ``score`` (0 to 1) and ``evidence``, the ids of the nearest examples.
 
-    NULL and empty texts, and those without any term of the vocabulary, get the share of label 1
-    among such examples.
+    NULL texts and those without any word get the share of label 1 among all examples.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(index)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
