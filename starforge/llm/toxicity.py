@@ -12,6 +12,7 @@ a marked word weigh more in a short text than in a long one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,6 @@ from starforge.sources.tables import read_table
 PREFIXES = (4, 6, 8)
 SAMPLE_ROWS = 20_000
 MAX_TERMS = 4096
-MIN_EVIDENCE = 12.0
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_WEIGHT = 0.05
@@ -45,22 +45,34 @@ def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 class Neighbours:
-    """An inverted index of labelled examples with block maxima."""
+    """An inverted index of labelled examples with block maxima.
 
-    def __init__(self, vocabulary: np.ndarray, idf: np.ndarray, examples: list[tuple[int, int, list[int], list[int]]], base_rate: float):
+    Examples with the same vector are one entry, which counts for all of them.
+    """
+
+    def __init__(self, vocabulary: np.ndarray, idf: np.ndarray, examples: list[tuple[object, int, list[int], list[int]]], base_rate: float):
         """``examples`` holds id, label, term numbers and counts; ``idf`` has a value more than the
         vocabulary, for term 0; ``base_rate`` is the share of label 1 among all examples."""
         self.table, self.idf, self.base_rate = KeyTable(vocabulary), idf, base_rate
-        self.ids = np.array([e[0] for e in examples], object)
-        self.labels = np.array([e[1] for e in examples], np.float64)
-        self.blocks = -(-len(examples) // BLOCK)
-        postings = []
-        for k, (_, _, numbers, counts) in enumerate(examples):
-            weights = self.weights(np.array(numbers), np.array(counts))
-            postings.extend(zip(numbers, [k] * len(numbers), weights))
-        postings = np.array(postings, float).reshape(-1, 3)
-        postings = postings[np.lexsort((postings[:, 1], postings[:, 0]))]
-        term, self.example, self.weight = postings[:, 0].astype(int), postings[:, 1].astype(int), postings[:, 2]
+        entries: dict[bytes, list] = {}
+        for name, label, numbers, counts in examples:
+            numbers = np.array(numbers)
+            weights = self.weights(numbers, np.array(counts))
+            entry = entries.setdefault(numbers.tobytes() + weights.tobytes(), [numbers, weights, 0, 0, []])
+            entry[2] += 1
+            entry[3] += label
+            if len(entry[4]) < NEIGHBOURS:
+                entry[4].append(name)
+        self.sizes = np.array([e[2] for e in entries.values()], float)
+        self.votes = np.array([e[3] for e in entries.values()], float)
+        self.ids = [e[4] for e in entries.values()]
+        self.blocks = -(-len(entries) // BLOCK)
+        lengths = [len(e[0]) for e in entries.values()]
+        term = np.concatenate([np.zeros(0, int), *(e[0] for e in entries.values())])
+        weight = np.concatenate([np.zeros(0), *(e[1] for e in entries.values())])
+        example = np.repeat(np.arange(len(lengths)), lengths)
+        order = np.lexsort((example, term))
+        term, self.example, self.weight = term[order], example[order], weight[order]
         block = term * self.blocks + self.example // BLOCK
         self.upto = np.searchsorted(block, np.arange(len(idf) * self.blocks + 1))
         self.largest = np.zeros(len(idf) * self.blocks)
@@ -69,12 +81,12 @@ class Neighbours:
         self.answers: dict[bytes, tuple[float, list]] = {}
 
     def weights(self, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """TF-IDF weights of one text, scaled to length one."""
-        weights = (1 + np.log(counts)) * self.idf[numbers]
+        """TF-IDF weights of one text, scaled to length one. Frequencies count by powers of two."""
+        weights = (1 + np.floor(np.log2(counts))) * self.idf[numbers]
         return weights / np.sqrt((weights**2).sum())
 
     def nearest(self, numbers: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, with all that are as near as the last of them."""
+        """The entries of the nearest examples and their cosines, with all as near as the last of them."""
         bounds = weights @ self.largest[numbers]
         order = np.argsort(-bounds, kind="stable")
         found, cosines, least = np.zeros(0, int), np.zeros(0), 0.0
@@ -89,16 +101,18 @@ class Neighbours:
             found = np.concatenate([found, examples])
             cosines = np.concatenate([cosines, np.bincount(which, query * self.weight[places], len(examples))])
             cosines = np.round(cosines, 9)
-            if len(found) > NEIGHBOURS:
-                least = -np.partition(-cosines, NEIGHBOURS - 1)[NEIGHBOURS - 1]
+            best = np.lexsort((found, -cosines))
+            found, cosines = found[best], cosines[best]
+            enough = int(np.searchsorted(np.cumsum(self.sizes[found]), NEIGHBOURS))
+            if enough < len(found):
+                least = cosines[enough]
                 found, cosines = found[cosines >= least], cosines[cosines >= least]
             at, width = at + width, width * 2
-        best = np.lexsort((found, -cosines))
-        return found[best], cosines[best]
+        return found, cosines
 
     def score(self, numbers: np.ndarray, counts: np.ndarray) -> tuple[float, list]:
         """The votes for label 1 by squared cosine, and the ids of the examples that voted."""
-        if not len(numbers) or not len(self.labels):
+        if not len(numbers) or not len(self.ids):
             return self.base_rate, []
         weights = self.weights(numbers, counts)
         key = numbers.astype(np.int32).tobytes() + weights.tobytes()
@@ -106,9 +120,10 @@ class Neighbours:
             if len(self.answers) >= 1 << 16:
                 self.answers.clear()
             found, cosines = self.nearest(numbers, weights)
-            votes = cosines**2
-            score = (votes @ self.labels[found] + PRIOR_WEIGHT * self.base_rate) / (votes.sum() + PRIOR_WEIGHT)
-            self.answers[key] = min(max(float(score), 0.0), 1.0), self.ids[found[:NEIGHBOURS]].tolist()
+            near = cosines**2
+            score = (near @ self.votes[found] + PRIOR_WEIGHT * self.base_rate) / (near @ self.sizes[found] + PRIOR_WEIGHT)
+            evidence = [name for k in found[:NEIGHBOURS] for name in self.ids[k]]
+            self.answers[key] = min(max(float(score), 0.0), 1.0), evidence[:NEIGHBOURS]
         return self.answers[key]
 
 
@@ -127,7 +142,7 @@ def fit(docs: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str =
     """An index of about ``sample_rows`` labelled rows, chosen by a hash of their text.
 
     The vocabulary has at most ``MAX_TERMS`` terms: those whose share differs most between the
-    labels, by a likelihood ratio of at least ``MIN_EVIDENCE``. Rows with a NULL label are skipped.
+    labels, by a likelihood ratio that chance reaches for about one term of all. Rows with a NULL label are skipped.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
@@ -156,9 +171,10 @@ def fit(docs: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str =
         missing = F.lit(float(size)) - seen
         return there + F.when(missing > 0, missing * F.log(missing / size / (1 - rate))).otherwise(0.0)
 
+    least = 2 * math.log(max(counted.count(), 2))
     rate = F.col("n") / max(n0 + n1, 1)
     evidence = 2 * (part(F.col("n1"), max(n1, 1), rate) + part(F.col("n") - F.col("n1"), max(n0, 1), rate))
-    useful = counted.where(F.col("n") < n0 + n1).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
+    useful = counted.where(F.col("n") < n0 + n1).withColumn("evidence", evidence).where(F.col("evidence") >= least)
     useful = useful.where(F.col("n1") * max(n0, 1) > (F.col("n") - F.col("n1")) * max(n1, 1))
     chosen = useful.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).toArrow()
     vocabulary = chosen.column("term").to_numpy().view(np.uint64)
