@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from starforge.operators.keys import materialize
 
-MAX_ROUNDS = 64
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)`` and ``edges(src, dst)`` -> ``(node, component)``, component = least node.
@@ -25,24 +23,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = materialize(both.where(F.col("src") != F.col("dst")).distinct())
     labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(MAX_ROUNDS):
+    changed = True
+    while changed:
         neighbour = (
             both.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node"))
             .agg(F.min("label").alias("n_label"))
         )
         stepped = labels.join(neighbour, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("n_label"), F.col("label"))).alias("label")
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("n_label", "label")).alias("label")
         )
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+            "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
         )
         jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            break
+        changed = not jumped.where(F.col("label") != F.col("old")).isEmpty()
+        labels = jumped.drop("old")
     return labels.withColumnRenamed("label", "component")
 
 
