@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.lookup import KeyTable
 from starforge.llm.texts import ALPHANUMERIC, LOWER_VALUES, slices, utf8, word_hashes, words
+from starforge.operators.keys import materialize
 from starforge.sources.tables import read_table
 
 PREFIXES = (4, 6, 8)
@@ -223,11 +224,17 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn_from_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> Neighbours:
-    """An index of the documents labelled in the ``labels`` table, without those held out."""
+    """An index of the documents labelled in the ``labels`` table, without those held out.
+
+    Of many labels, about ``SAMPLE_ROWS`` are chosen by a hash of their id before the join, which
+    bounds the side that is broadcast.
+    """
     labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     labels = labels.where(F.col("label").isNotNull() & ~held_out(F.col("id")))
-    rows = docs.select(F.col("doc_id").alias("id"), "text").join(labels, "id")
-    return fit(rows, "label", "id")
+    share = min(1.0, SAMPLE_ROWS / max(labels.count(), 1))
+    labels = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    rows = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(labels), "id")
+    return fit(materialize(rows), "label", "id")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
