@@ -1,13 +1,19 @@
-"""Joins and scratch tables that several corpus operators share."""
+"""Joins and schemas that several corpus operators share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 HOT_KEYS = 1000
 
 
+def with_id(kind: DataType, fields: str) -> StructType:
+    """A schema of ``id``, of any type, and further fields in DDL."""
+    return StructType([StructField("id", kind), *StructType.fromDDL(fields).fields])
+
+
 def spread_join(rows: DataFrame, entries: DataFrame, key: str, size: str) -> DataFrame:
     """Left-join ``rows`` with the one entry of their key, though a few keys hold most rows.
 

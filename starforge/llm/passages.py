@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.joins import with_id
 from starforge.llm.lookup import KeyTable
 from starforge.llm.texts import ALPHANUMERIC, LOWER_VALUES, gather, slices, utf8, word_hashes, words
 from starforge.sources.tables import read_table
@@ -191,7 +192,6 @@ def find_passages(
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(item_text_col).alias("text")).where("text IS NOT NULL")
     parts = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS + 1
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
     schema = pa.schema([("start", pa.int32()), ("end", pa.int32())])
     found = source.selectExpr("id", "text", "0L AS n_words", "0L AS n_hit", "CAST(array() AS array<string>) AS items", "CAST(array() AS array<struct<start:int,end:int>>) AS spans")
     for part in range(parts):
@@ -214,7 +214,7 @@ def find_passages(
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "text", "n_words", "n_hit", "items", "spans"])
 
-        found = found.mapInArrow(search, f"id {kind}, text string, {FOUND}")
+        found = found.mapInArrow(search, with_id(source.schema["id"].dataType, f"text string, {FOUND}"))
     return found
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.joins import with_id
 from starforge.llm.lookup import KeyTable
 from starforge.llm.texts import ALPHANUMERIC, LOWER_VALUES, slices, utf8, word_hashes, words
 from starforge.operators.keys import materialize
@@ -63,7 +64,7 @@ class Neighbours:
             entry[2] += 1
             entry[3] += label
             if len(entry[4]) < NEIGHBOURS:
-                entry[4].append(name)
+                entry[4].append(str(name))
         self.sizes = np.array([e[2] for e in entries.values()], float)
         self.votes = np.array([e[3] for e in entries.values()], float)
         self.ids = [e[4] for e in entries.values()]
@@ -197,13 +198,13 @@ def fit(docs: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str =
 
 
 def score_toxicity(docs: DataFrame, index: Neighbours, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``score`` (0 to 1) and ``evidence``, the ids of the nearest examples.
+    """``id``, ``score`` (0 to 1) and ``evidence``, the ids of the nearest examples
+    as strings.
 
     NULL texts and those without any word get the share of label 1 among all examples.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(index)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shipped.value
@@ -211,11 +212,11 @@ def score_toxicity(docs: DataFrame, index: Neighbours, id_col: str = "doc_id", t
             numbers, counts, upto = _counted(*utf8(batch.column("text")), index.table)
             found = [index.score(numbers[a:b], counts[a:b]) for a, b in zip(upto, upto[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(batch.column("id").type))],
+                [batch.column("id"), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.string()))],
                 ["id", "score", "evidence"],
             )
 
-    return source.mapInArrow(scored, f"id {kind}, score double, evidence array<{kind}>")
+    return source.mapInArrow(scored, with_id(source.schema["id"].dataType, "score double, evidence array<string>"))
 
 
 def held_out(doc_id: Column) -> Column:
