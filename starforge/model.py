@@ -232,3 +232,22 @@ FACTS_BY_TABLE = {f.table: f for f in FACTS}
 STAR_TABLES = [STAGING_TABLE] + [d.table for d in DIMENSIONS[:2]] + [DATE_TABLE] + [
     d.table for d in DIMENSIONS[2:]
 ] + [f.table for f in FACTS]
+
+
+def declared_columns(table: str) -> list[tuple[str, str]]:
+    """A star table's columns with their declared SQL types, in order."""
+    def text(staged: str) -> str:
+        return f"varchar({DECLARED_LENGTHS[staged]})"
+
+    if table == STAGING_TABLE:
+        return [(f.name, text(f.name) if f.name in DECLARED_LENGTHS else f.dataType.simpleString()) for f in STAGING_SCHEMA]
+    if table == DATE_TABLE:
+        parts = ["day_of_week", "day_of_month", "day_of_year", "week_of_year", "month", "year"]
+        inner = [("fulldate", "date"), *((part, "int") for part in parts)]
+    elif table in DIMENSIONS_BY_TABLE:
+        spec = DIMENSIONS_BY_TABLE[table]
+        inner = [(target, text(source)) for source, target in zip(spec.source_cols, spec.target_cols)]
+    else:
+        spec = FACTS_BY_TABLE[table]
+        inner = [(key, "bigint") for key in spec.key_order] + [(spec.measure_col, "int")]
+    return [(f"{table}_id", "bigint"), *inner, ("insert_date", "timestamp_ntz")]

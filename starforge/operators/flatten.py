@@ -120,7 +120,7 @@ def posting_rejects_batch(keep_empty: bool = False) -> Column:
     any_posting = posting_long[0]
     for f in posting_long[1:]:
         any_posting = any_posting | f
-    elements = F.coalesce(F.size("applicants"), F.lit(0))
+    elements = F.coalesce(applicant_count(), F.lit(0))
     has_rows = F.lit(True) if keep_empty else elements > 0
     names_long = F.coalesce(
         F.exists(
@@ -135,7 +135,7 @@ def posting_rejects_batch(keep_empty: bool = False) -> Column:
 
 def staged_row_count(keep_empty: bool = False) -> Column:
     """Number of staging rows a posting record yields."""
-    elements = F.coalesce(F.size("applicants"), F.lit(0))
+    elements = F.coalesce(applicant_count(), F.lit(0))
     return F.greatest(elements, F.lit(1)) if keep_empty else elements
 
 

@@ -128,8 +128,7 @@ def top_companies_by_applications(spark: SparkSession, data_dir: str) -> DataFra
     return top.select(rank.cast("int").alias("rank"), "company", "applications")
 
 
-def _time_to_apply(postings: DataFrame) -> DataFrame:
-    apps = calendar_applications(postings)
+def _time_to_apply(apps: DataFrame) -> DataFrame:
     pub, app = F.col("publication"), F.col("application_date")
     return apps.where(plausible_seconds(pub) & plausible_seconds(app) & (app >= pub)).select(
         *APPLICATION_KEY, "sector", ((app - pub) / F.lit(86400.0)).alias("days")
@@ -155,7 +154,7 @@ def lower_medians(df: DataFrame, group_col: str, value_col: str, tie_cols: list[
 
 def time_to_apply_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from publication to application per sector: count, exact lower median and mean."""
-    days = _time_to_apply(read_postings(spark, data_dir))
+    days = _time_to_apply(calendar_applications(read_postings(spark, data_dir)))
     stats = days.groupBy("sector").agg(
         F.count(F.lit(1)).cast("long").alias("applications"), F.avg("days").alias("mean_days")
     )
@@ -170,7 +169,7 @@ def approx_time_to_apply_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     ``percentile_approx`` keeps a bounded-size quantile summary per group and merges summaries
     across partitions; accuracy 10,000 bounds the rank error at 1/10,000 of the group size.
     """
-    days = _time_to_apply(read_postings(spark, data_dir))
+    days = _time_to_apply(deduplicate_applications(read_postings(spark, data_dir)))
     q = F.percentile_approx("days", [0.5, 0.9, 0.99], 10000)
     return days.groupBy("sector").agg(F.count(F.lit(1)).cast("long").alias("applications"), q.alias("q")).select(
         "sector", "applications", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")

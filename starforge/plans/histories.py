@@ -159,7 +159,7 @@ def posting_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         *RECORD_ORDER,
         F.col("adverts.status").alias("status"),
         F.col("adverts.activeDays").alias("active_days"),
-        F.coalesce(F.size("applicants"), F.lit(0)).alias("applicants_n"),
+        F.coalesce(applicant_count(), F.lit(0)).alias("applicants_n"),
     )
     numbered = number_in_order(records, ["id"], list(RECORD_ORDER))
     paired = with_previous(numbered, ["id"], ["status", "active_days", "applicants_n"]).where("prev__exists")

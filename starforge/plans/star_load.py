@@ -38,13 +38,6 @@ from starforge.operators.flatten import flatten_postings, posting_rejects_batch,
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.session import scratch_dir
 
-# A batch table up to this many files (about 100 bytes each) is broadcast to the postings scan;
-# beyond it the join is left to a sort-merge join with skew splitting.
-BATCH_BROADCAST_ROWS = 1_000_000
-# Runs staging at most this many rows number their keys with one ordered window instead of the
-# distributed numbering (the usual case for a single incoming file).
-SMALL_RUN_ROWS = 200_000
-
 
 def default_load_ts() -> _dt.datetime:
     """The load time stamped on a run's rows: now, in UTC, to the second, without a zone."""
@@ -56,7 +49,6 @@ def number_batches(
     keep_empty: bool = False,
     first_load_id: int = 1,
     load_ts: _dt.datetime | None = None,
-    few_files: bool = False,
 ) -> DataFrame:
     """One row per landing file: its ``load_id``, load time, acceptance and staged row count.
 
@@ -68,9 +60,7 @@ def number_batches(
         F.max(posting_rejects_batch(keep_empty)).alias("_rejected"),
         F.sum(staged_row_count(keep_empty)).cast("long").alias("staged_rows"),
     )
-    numbered = assign_surrogate_keys(
-        files, ["file_modified", "source_file"], "load_id", first_load_id - 1, small_input=few_files
-    )
+    numbered = assign_surrogate_keys(files, ["file_modified", "source_file"], "load_id", first_load_id - 1)
     return numbered.select(
         "load_id",
         "source_file",
@@ -100,9 +90,6 @@ class StarLoad:
     calendar_start: str = CALENDAR_START
     calendar_days: int = CALENDAR_DAYS
     materialize_staging: bool = True
-    # "auto" numbers keys in one window for runs staging few rows and in parallel otherwise;
-    # "distributed" and "single" force one way.
-    numbering: str = "auto"
 
     @property
     def spark(self) -> SparkSession:
@@ -110,9 +97,7 @@ class StarLoad:
 
     @cached_property
     def batches(self) -> DataFrame:
-        return number_batches(
-            self.postings, self.keep_empty, self.first_load_id, self.load_ts, few_files=self.numbering == "single"
-        )
+        return number_batches(self.postings, self.keep_empty, self.first_load_id, self.load_ts)
 
     @cached_property
     def batch_count(self) -> int:
@@ -120,8 +105,7 @@ class StarLoad:
 
     @cached_property
     def accepted_batches(self) -> DataFrame:
-        accepted = self.batches.where("accepted").select("source_file", "load_id", "load_ts")
-        return F.broadcast(accepted) if self.batch_count <= BATCH_BROADCAST_ROWS else accepted
+        return self.batches.where("accepted").select("source_file", "load_id", "load_ts")
 
     @cached_property
     def staging_rows(self) -> DataFrame:
@@ -147,13 +131,6 @@ class StarLoad:
     def _staged(self) -> DataFrame:
         return self.__dict__.get("staging", self.staging_rows)
 
-    @cached_property
-    def small_run(self) -> bool:
-        if self.numbering != "auto":
-            return self.numbering == "single"
-        staged = self.batches.where("accepted").agg(F.sum("staged_rows")).first()[0]
-        return int(staged or 0) <= SMALL_RUN_ROWS
-
     @cached_property
     def last_accepted_load_id(self) -> int | None:
         return self.batches.where("accepted").agg(F.max("load_id")).first()[0]
@@ -173,9 +150,7 @@ class StarLoad:
         missing = [DIMENSIONS_BY_TABLE[t] for t in tables if t not in self._dimension_appends]
         if missing:
             self._dimension_appends.update(
-                load_dimensions(
-                    self._staged(), missing, self.existing, self.null_safe, self.num_partitions, self.small_run
-                )
+                load_dimensions(self._staged(), missing, self.existing, self.null_safe, self.num_partitions)
             )
 
     def dimension(self, table: str) -> DataFrame:
@@ -200,7 +175,7 @@ class StarLoad:
             self.compute_dimensions([lk.dimension for lk in spec.lookups])
             dims = {lk.dimension: self.full_dimension(lk.dimension) for lk in spec.lookups}
             self._fact_appends[table] = load_fact(
-                self._staged(), spec, dims, self.existing.get(table), self.null_safe, self.num_partitions, self.small_run
+                self._staged(), spec, dims, self.existing.get(table), self.null_safe, self.num_partitions
             )
         return self._fact_appends[table]
 
@@ -218,7 +193,7 @@ class StarLoad:
         from concurrent.futures import ThreadPoolExecutor
 
         # Stage once before the concurrent readers start.
-        _ = self.staging, self.small_run
+        _ = self.staging
         self.compute_dimensions([d.table for d in DIMENSIONS])
         with ThreadPoolExecutor(max_workers=max_parallel) as pool:
             list(pool.map(self.fact, [f.table for f in FACTS]))
@@ -239,6 +214,7 @@ class StarLoad:
 
     def row_counts(self) -> DataFrame:
         """One row per star table with its row count after the run."""
+        self.prepare()
         last = self.last_accepted_load_id
         staged = self.batches.where(F.col("load_id") == F.lit(last if last is not None else -1))
         parts = [
@@ -281,7 +257,6 @@ def run_load(
     keep_empty: bool = False,
     null_safe: bool = False,
     stop_after: int | None = None,
-    numbering: str = "auto",
 ) -> StarLoad:
     """Load consecutive batches into ``warehouse`` (a :class:`starforge.sources.warehouse.Warehouse`).
 
@@ -302,7 +277,6 @@ def run_load(
         first_load_id=first,
         load_ts=ts,
         existing=warehouse.existing_tables(before_load_id=first),
-        numbering=numbering,
     )
     batches = load.batches
     last = first + load.batch_count - 1
@@ -315,7 +289,9 @@ def run_load(
     load.prepare()
     for done, table in enumerate(WRITE_ORDER, start=1):
         if table == STAGING_TABLE:
-            warehouse.replace_staging(load.staging_table())
+            # A run whose batches were all rejected leaves staging as the last good batch left it.
+            if load.last_accepted_load_id is not None:
+                warehouse.replace_staging(load.staging_table())
         elif table in DIMENSIONS_BY_TABLE:
             warehouse.write_loads(table, load.dimension(table), run)
         else:

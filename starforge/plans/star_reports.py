@@ -6,19 +6,21 @@ folder: posting records of landing files, each file being one batch.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import epoch_to_date, key_to_date
-from starforge.model import DIMENSIONS, FACTS, STAGING_COLUMNS
+from starforge.model import DATE_TABLE, DIMENSIONS, FACTS, STAGING_COLUMNS, STAGING_TABLE
 from starforge.operators.dimensions import any_null
+from starforge.operators.flatten import applicant_count
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.plans.star_load import StarLoad, run_load, warehouse_row_counts
 from starforge.session import scratch_dir
 from starforge.sources.tables import read_postings
-from starforge.sources.warehouse import LoadInterrupted, Warehouse
+from starforge.sources.warehouse import LoadInterrupted, Warehouse, create_star, refresh_star
 
 
 def _dimension_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -92,7 +94,8 @@ def load_dims_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_load_same_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interrupt the load after some writes, rerun it under the same load ids, replay the last batch.
 
-    Returns the row counts readers see afterwards, which equal those of one clean load.
+    All batches load in one run, so the interruption hits every one of them. Returns the row counts
+    readers see afterwards, which equal those of one clean load.
     """
     postings = read_postings(spark, data_dir)
     warehouse = Warehouse(spark, scratch_dir(spark, "retry"))
@@ -107,10 +110,28 @@ def retry_load_same_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_row_counts(warehouse)
 
 
+def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of a newly created star, with how many rows fill each column after a load."""
+    warehouse, database = Warehouse(spark, scratch_dir(spark, "star")), f"analytics_{uuid.uuid4().hex[:12]}"
+    tables = create_star(warehouse, database)
+    run_load(warehouse, read_postings(spark, data_dir))
+    refresh_star(warehouse, database)
+    parts = []
+    for table in tables:
+        name = table.split(".")[1]
+        stored = table if name in (STAGING_TABLE, DATE_TABLE) else f"{table}_loads"
+        described = [(r.col_name, r.data_type) for r in spark.sql(f"DESCRIBE TABLE {stored}").collect()]
+        columns = [(c, "timestamp" if kind == "timestamp_ntz" else kind) for c, kind in described[: len(spark.table(table).columns)]]
+        filled = spark.table(table).agg(*[F.count(c).alias(c) for c, _ in columns])
+        rows = [F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"), F.lit(kind).alias("data_type"), F.col(c).alias("filled")) for i, (c, kind) in enumerate(columns, 1)]
+        parts.append(filled.select(F.lit(name).alias("table_name"), F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def surrogate_keys_for_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense keys for every distinct (company, sector) pair of postings that have applicant elements."""
     postings = read_postings(spark, data_dir)
-    pairs = postings.where(F.coalesce(F.size("applicants"), F.lit(0)) > 0).select("company", "sector").distinct()
+    pairs = postings.where(F.coalesce(applicant_count(), F.lit(0)) > 0).select("company", "sector").distinct()
     keyed = assign_surrogate_keys(pairs, ["company", "sector"], "key")
     return keyed.select("key", "company", "sector")
 
