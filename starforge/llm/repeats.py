@@ -6,8 +6,8 @@ so a window can only repeat inside cells that share it, their ``core``. Each cel
 all it covers, its ``name``. Per round, shards send cores and names to buckets, which answer:
 
 * a name that occurs elsewhere settles all windows of its cells at once;
-* a core under several names needs a finer look, by one cell of each name, in the next round with
-  longer n-grams. In the last round the n-gram is the window itself.
+* a core under several names needs a finer look, by one cell of each name: in another round with
+  longer n-grams, or by comparing the cells' contents, which ``Shards.open_cells`` brings together.
 
 A name is sent once per shard, however often it occurs there, so frequent passages stay small.
 """
@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import BACKWARD, FORWARD, MULTIPLIER, mix
+from starforge.llm.joins import packed
+from starforge.llm.texts import BACKWARD, FORWARD, MULTIPLIER, gather, mix
 from starforge.operators.keys import materialize
 from starforge.session import scratch_dir
 
@@ -33,6 +34,7 @@ LONGEST_CELL = 512
 
 SETTLED, LOOK = 1, 2
 SENT = "bucket int, shard int, cores binary, names binary, vals binary"
+CELLS = "bucket int, cores binary, names binary, orders binary, sizes binary, items binary, shard int"
 ANSWER = "shard int, level int, names binary, states binary"
 
 
@@ -152,6 +154,13 @@ class Shards:
             answers = answers.unionByName(materialize(told))
         return answers
 
+    def open_cells(self, prepare: Prepare, answers: DataFrame) -> DataFrame:
+        """The contents of the cells that need a finer look, with equal cores in one bucket.
+
+        Columns of packed values: ``cores``, ``names``, ``orders``, ``sizes`` and ``items``.
+        """
+        return self._with(answers, send_cells(prepare, self.buckets * 4), CELLS)
+
     def finish(self, answers: DataFrame, rows: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``rows`` to each shard's texts and answers."""
         return self._with(answers, rows, schema)
@@ -179,6 +188,23 @@ def question(prepare: Prepare, level: int, buckets: int, keep_first: bool) -> Ca
     return ask
 
 
+def send_cells(prepare: Prepare, buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """What a shard sends of its cells that partly agree with others."""
+
+    def send(texts: pa.Table, answered: pa.Table) -> pa.Table:
+        windows, order = prepare(texts)
+        windows.advance(by_level(answered, len(windows.grams)))
+        starts, ends, cores, names = windows.cells(windows.grams[-1])
+        sizes = ends - starts + windows.length - 1
+        bucket = cores % np.uint64(buckets)
+        sent = packed(bucket, buckets, {"cores": cores, "names": names, "orders": order[starts].astype(np.int64), "sizes": sizes})
+        items = packed(np.repeat(bucket, sizes), buckets, {"items": gather(windows.values, starts, sizes)})
+        shard = pa.array(np.full(len(sent), texts.column("shard")[0].as_py()), pa.int32())
+        return sent.append_column("items", items.column("items")).append_column("shard", shard)
+
+    return send
+
+
 def by_level(answered: pa.Table, rounds: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """A shard's answers of each past round: names in order, and the state of each."""
     levels = answered.column("level").to_numpy()
