@@ -19,16 +19,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starforge.llm.joins import with_id
 from starforge.llm.lookup import KeyTable
-from starforge.llm.texts import ALPHANUMERIC, LOWER_VALUES, slices, utf8, word_hashes, words
+from starforge.llm.texts import ALPHANUMERIC, LOWER_VALUES, slices, utf8, windows, word_hashes, words
 from starforge.operators.keys import materialize
 from starforge.sources.tables import read_table
 
 PREFIXES = (4, 6, 8)
 SAMPLE_ROWS = 20_000
 MAX_TERMS = 4096
+MIN_SHARE = 0.01
+MIN_LIFT = 3
+FAMILY_WORDS = 3
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_WEIGHT = 0.05
@@ -140,17 +144,37 @@ def _counted(data: np.ndarray, offsets: np.ndarray, table: KeyTable) -> tuple[np
     return pairs & 0xFFFFFFFF, counts, np.searchsorted(pairs >> 32, np.arange(len(offsets)))
 
 
+def one_of_each_family(rows: DataFrame) -> DataFrame:
+    """One row of those whose word sequences share their smallest hash.
+
+    Copies and most near-copies of a text do. Counted one by one, they would make all its words
+    look like marks of its label.
+    """
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, offsets = utf8(batch.column("text"))
+            starts, ends, upto = words(data, offsets, ALPHANUMERIC)
+            hashes = word_hashes(data, starts, ends, LOWER_VALUES)
+            least = [windows(hashes[a:b], min(FAMILY_WORDS, b - a)).min() if b > a else 0 for a, b in zip(upto, upto[1:])]
+            yield batch.append_column("family", pa.array(np.array(least, np.uint64).view(np.int64)))
+
+    schema = StructType([*rows.schema.fields, StructField("family", LongType())])
+    return materialize(rows.mapInArrow(keyed, schema).dropDuplicates(["family", "label"]).drop("family"))
+
+
 def fit(docs: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> Neighbours:
     """An index of about ``sample_rows`` labelled rows, chosen by a hash of their text.
 
     The vocabulary has at most ``MAX_TERMS`` terms: those whose share differs most between the
-    labels, by a likelihood ratio that chance reaches for about one term of all. Rows with a NULL label are skipped.
+    labels, by a likelihood ratio that chance reaches for about one term of all, and that occur in
+    ``MIN_SHARE`` of the rows with label 1, ``MIN_LIFT`` times as often as in the others. Of copies and near-copies one row counts. Rows with a NULL label are skipped.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
     total = rows.count()
     share = int(min(1.0, sample_rows / max(total, 1)) * (1 << 20))
-    rows = rows.where(F.pmod(F.xxhash64("text", "id"), F.lit(1 << 20)) < share)
+    rows = one_of_each_family(rows.where(F.pmod(F.xxhash64("text", "id"), F.lit(1 << 20)) < share))
     sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     n0, n1 = sizes.get(0, 0), sizes.get(1, 0)
 
@@ -176,8 +200,8 @@ def fit(docs: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str =
     least = 2 * math.log(max(counted.count(), 2))
     rate = F.col("n") / max(n0 + n1, 1)
     evidence = 2 * (part(F.col("n1"), max(n1, 1), rate) + part(F.col("n") - F.col("n1"), max(n0, 1), rate))
-    useful = counted.where(F.col("n") < n0 + n1).withColumn("evidence", evidence).where(F.col("evidence") >= least)
-    useful = useful.where(F.col("n1") * max(n0, 1) > (F.col("n") - F.col("n1")) * max(n1, 1))
+    useful = counted.where(F.col("n") < n0 + n1).withColumn("evidence", evidence).where((F.col("evidence") >= least) & (F.col("n1") >= MIN_SHARE * n1))
+    useful = useful.where(F.col("n1") * max(n0, 1) > MIN_LIFT * (F.col("n") - F.col("n1")) * max(n1, 1))
     chosen = useful.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).toArrow()
     vocabulary = chosen.column("term").to_numpy().view(np.uint64)
     idf = np.log((n0 + n1 + 1) / (np.append(n0 + n1, chosen.column("n").to_numpy()) + 1)) + 1
