@@ -131,7 +131,8 @@ def rules() -> list[Rule]:
         out.append(Rule(label, keyword, f"(?:{name})", 3, 0.7))
         identifier = label.replace(".", r"\.")
         out.append(Rule(label, "spdx-license-identifier", rf"spdx-license-identifier: ?{identifier}(?:-only|-or-later|\+)?(?![\w.-])", 0, 1.0))
-    return [r._replace(pattern=rf"(?i)(?<!\w)(?:{r.pattern.replace(' ', r'\s+')})(?!\w)") for r in out]
+    spaced = [r.pattern.replace(" ?", r"\s*").replace(" ", r"\s+") for r in out]
+    return [r._replace(pattern=rf"(?i)(?<!\w)(?:{pattern})(?!\w)") for r, pattern in zip(out, spaced)]
 
 
 # Every match of a rule holds one of these, so a text without them needs no rule.
