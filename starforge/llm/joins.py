@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -14,6 +16,23 @@ def with_id(kind: DataType, fields: str) -> StructType:
     return StructType([StructField("id", kind), *StructType.fromDDL(fields).fields])
 
 
+def packed(bucket: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.Table:
+    """Arrays cut by bucket: a row per bucket that has any, with each column's values as bytes.
+
+    A shuffle of such rows moves 8 bytes a value instead of a row for each.
+    """
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    full = np.flatnonzero(np.diff(cuts))
+    arrays = {name: pa.array([x[order[cuts[b] : cuts[b + 1]]].tobytes() for b in full], pa.binary()) for name, x in columns.items()}
+    return pa.table({"bucket": pa.array(full, pa.int32()), **arrays})
+
+
+def unpacked(group: pa.Table, name: str, kind: type) -> np.ndarray:
+    """A column's values of all rows of one bucket."""
+    return np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
+
+
 def spread_join(rows: DataFrame, entries: DataFrame, key: str, size: str) -> DataFrame:
     """Left-join ``rows`` with the one entry of their key, though a few keys hold most rows.
 

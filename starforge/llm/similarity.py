@@ -16,6 +16,7 @@ comparing all pairs, and none is lost:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.joins import spread_join
-from starforge.llm.texts import LOWER_VALUES, NOT_SPACE, mix, slices, utf8, windows, word_hashes, words
+from starforge.llm.joins import packed, spread_join, unpacked
+from starforge.llm.texts import LOWER_VALUES, NOT_SPACE, gather, mix, slices, utf8, windows, word_hashes, words
 from starforge.operators.components import connected_components
 from starforge.operators.keys import materialize
+from starforge.session import scratch_dir
 from starforge.sources.tables import read_table
 
 WORDS = 5
@@ -74,41 +76,51 @@ def _may_link(docs: DataFrame, entries: DataFrame, n: int, percent: int) -> Data
     """
     buckets = int((entries.agg(F.sum("size")).first()[0] or 0) // (BUCKET_KEYS * 4)) + 1
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             tokens, offsets, names = ngram_sets(batch, n)
             _, once = np.unique(names, return_index=True)
             sizes = np.diff(offsets)
             count = np.zeros_like(sizes)
             count[once] = tested(sizes[once], percent)
-            place = np.repeat(offsets[:-1] - np.cumsum(count) + count, count) + np.arange(count.sum())
-            tokens, owners = tokens[place], np.repeat(names, count)
-            bucket = (mix(tokens) % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            full = np.flatnonzero(np.diff(cuts))
-            arrays = [[x[order[cuts[b] : cuts[b + 1]]].tobytes() for b in full] for x in (tokens, owners)]
-            yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *(pa.array(a, pa.binary()) for a in arrays)], ["bucket", "tokens", "owners"])
+            tokens, owners = gather(tokens, offsets[:-1], count), np.repeat(names, count)
+            yield from packed(mix(tokens) % np.uint64(buckets), buckets, {"tokens": tokens, "owners": owners}).to_batches()
 
     def shared(group: pa.Table) -> pa.Table:
-        tokens, owners = (np.frombuffer(b"".join(group.column(c).to_pylist()), np.uint64) for c in ("tokens", "owners"))
-        order = np.lexsort((owners, tokens))
-        tokens, owners = tokens[order], owners[order]
-        fresh = np.concatenate([[True], (np.diff(tokens) != 0) | (np.diff(owners) != 0)])
-        tokens, owners = tokens[fresh], owners[fresh]
-        same = tokens[1:] == tokens[:-1]
-        found, hits = np.unique(owners[np.append(same, False) | np.append(False, same)], return_counts=True)
+        tokens, owners, counts = _occurrences(unpacked(group, "tokens", np.uint64), unpacked(group, "owners", np.uint64))
+        found, hits = np.unique(owners[counts > 1], return_counts=True)
+        return packed(found % np.uint64(buckets), buckets, {"owners": found, "hits": hits})
+
+    def summed(group: pa.Table) -> pa.Table:
+        found, which = np.unique(unpacked(group, "owners", np.uint64), return_inverse=True)
+        hits = np.bincount(which, unpacked(group, "hits", np.int64)).astype(np.int64)
         return pa.table({"set": found.view(np.int64), "hits": hits})
 
-    hits = docs.mapInArrow(packed, "bucket int, tokens binary, owners binary").groupBy("bucket").applyInArrow(shared, "set long, hits long")
+    told = docs.mapInArrow(sent, "bucket int, tokens binary, owners binary").groupBy("bucket").applyInArrow(shared, "bucket int, owners binary, hits binary")
+    hits = told.groupBy("bucket").applyInArrow(summed, "set long, hits long")
     spare = F.col("size") - F.ceil(F.col("size") * percent / 100)
     looked = F.least("size", spare + 1 + F.floor(F.col("size") / 8))
     sets = entries.where("size > 0").groupBy("set", "size").agg(F.min("id").alias("first"))
-    return sets.join(hits.groupBy("set").agg(F.sum("hits").alias("hits")), "set").where(looked - F.col("hits") <= spare).drop("hits")
+    return sets.join(hits, "set").where(looked - F.col("hits") <= spare).drop("hits")
+
+
+def _occurrences(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of token and owner, and how many owners each pair's token has."""
+    order = np.lexsort((owners, tokens))
+    tokens, owners = tokens[order], owners[order]
+    fresh = np.concatenate([[True], (np.diff(tokens) != 0) | (np.diff(owners) != 0)])[: len(tokens)]
+    tokens, owners = tokens[fresh], owners[fresh]
+    _, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    return tokens, owners, counts[which]
 
 
 def _with_tokens(docs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
-    """``set``, ``size``, ``first`` and ``tokens`` of the given sets, read from their first document."""
+    """``set``, ``size``, ``first`` and ``tokens`` of the given sets, read from their first document.
+
+    The table is bucketed by set, so comparing pairs later moves the pairs and not the tokens.
+    """
+    spark, name = docs.sparkSession, f"ngram_sets_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = sets.schema["first"].dataType.simpleString()
     chosen = docs.join(sets, docs["id"].eqNullSafe(sets["first"])).select("first", "set", "text")
 
@@ -119,23 +131,56 @@ def _with_tokens(docs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
             found = pa.RecordBatch.from_arrays([batch.column("set"), pa.array(np.diff(offsets)), batch.column("first"), lists], ["set", "size", "first", "tokens"])
             yield found.filter(pa.array(names.view(np.int64) == batch.column("set").to_numpy()))
 
-    return materialize(chosen.mapInArrow(listed, f"set long, size long, first {kind}, tokens array<long>").dropDuplicates(["set"]))
+    found = chosen.mapInArrow(listed, f"set long, size long, first {kind}, tokens array<long>")
+    writer = found.repartition(buckets, "set").dropDuplicates(["set"]).write.bucketBy(buckets, "set").sortBy("set")
+    writer.option("path", scratch_dir(spark, "ngram-sets")).saveAsTable(name)
+    return spark.table(name)
 
 
 def _early_tokens(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's rarest n-grams that occur in other sets too, with their place in its order.
 
     All n-grams are ordered by the number of sets they are in, then by value. ``at`` is an n-gram's
-    place in the set, and ``indexed`` marks those by which a larger set finds this one.
+    place in the set, and ``indexed`` marks those by which a larger set finds this one. Sets that
+    share too few n-grams with all others together have none.
     """
-    tokens = sets.select("set", "size", "first", F.explode("tokens").alias("token"))
-    frequent = tokens.groupBy("token").count().where("count > 1")
-    ordered = tokens.join(frequent, "token").groupBy("set", "size", "first").agg(F.array_sort(F.collect_list(F.struct("count", "token"))).alias("shared"))
-    single = F.col("size") - F.size("shared")
-    early = ordered.select("set", "size", "first", single.alias("single"), F.posexplode("shared").alias("rank", "token"))
-    early = early.select("set", "size", "first", "token.token", (F.col("single") + F.col("rank")).alias("at"))
-    indexed = F.col("at") <= F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent))
-    return materialize(early.where(F.col("at") <= F.col("size") - F.ceil(F.col("size") * percent / 100)).withColumn("indexed", indexed))
+    buckets = int((sets.agg(F.sum("size")).first()[0] or 0) // BUCKET_KEYS) + 1
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                tokens, sizes = part.column("tokens").flatten().to_numpy().view(np.uint64), part.column("size").to_numpy()
+                owners = part.column("set").to_numpy().view(np.uint64)
+                columns = {"tokens": tokens, "owners": np.repeat(owners, sizes), "sizes": np.repeat(sizes, sizes)}
+                yield from packed(mix(tokens) % np.uint64(buckets), buckets, columns).to_batches()
+
+    def counted(group: pa.Table) -> pa.Table:
+        tokens, owners, sizes = unpacked(group, "tokens", np.uint64), unpacked(group, "owners", np.uint64), unpacked(group, "sizes", np.int64)
+        _, which, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+        counts = counts[which]
+        more = counts > 1
+        order = np.argsort(owners[more], kind="stable")
+        columns = {"tokens": tokens, "owners": owners, "sizes": sizes, "counts": counts}
+        columns = {name: x[more][order] for name, x in columns.items()}
+        return packed(columns["owners"] % np.uint64(buckets), buckets, columns)
+
+    def early(group: pa.Table) -> pa.Table:
+        tokens, owners = unpacked(group, "tokens", np.uint64), unpacked(group, "owners", np.uint64)
+        sizes, counts = unpacked(group, "sizes", np.int64), unpacked(group, "counts", np.int64)
+        order = np.lexsort((tokens, counts, owners))
+        tokens, owners, sizes = tokens[order], owners[order], sizes[order]
+        _, first, which, shared = np.unique(owners, return_index=True, return_inverse=True, return_counts=True)
+        at = sizes - shared[which] + np.arange(len(owners)) - first[which]
+        keep = at <= sizes - -(-percent * sizes // 100)
+        indexed = at <= sizes - -(-2 * percent * sizes // (100 + percent))
+        columns = {"set": owners.view(np.int64), "size": sizes, "token": tokens.view(np.int64), "at": at, "indexed": indexed}
+        return pa.table({name: x[keep] for name, x in columns.items()})
+
+    fields = "bucket int, tokens binary, owners binary, sizes binary"
+    told = sets.select("set", "size", "tokens").mapInArrow(sent, fields).groupBy("bucket").applyInArrow(counted, f"{fields}, counts binary")
+    found = told.groupBy("bucket").applyInArrow(early, "set long, size long, token long, at long, indexed boolean")
+    return materialize(found.join(sets.select("set", "first"), "set"))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -144,7 +189,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     other = sets.select(F.col("set").alias("dst"), F.col("tokens").alias("b"))
     both = F.size(F.array_intersect("a", "b"))
     union = F.size("a") + F.size("b") - both
-    return materialize(pairs.join(one, "src").join(other, "dst").where(both * 100 >= union * percent).select("src", "dst"))
+    # Merge joins keep the token tables where they are.
+    found = pairs.join(one.hint("merge"), "src").join(other.hint("merge"), "dst")
+    return materialize(found.where(both * 100 >= union * percent).select("src", "dst"))
 
 
 def _close(a: Column, b: Column, percent: int) -> Column:
