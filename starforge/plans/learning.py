@@ -2,8 +2,7 @@
 
 Both models are grouped statistics learned with aggregations, so training is one shuffle and
 scoring one join: the most frequent sector per company (then per title, then overall), and the
-median application count per company (the median minimises absolute error within each group,
-so it never does worse than one overall median).
+median application count of other adverts of the company (then of the sector, then overall).
 """
 
 from __future__ import annotations
@@ -11,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.keys import materialize
 from starforge.operators.snapshots import RECORD_ORDER
 from starforge.plans.applications import lower_medians
 from starforge.sources.tables import read_postings
 
+# Predictions of applicant counts.
+FOLDS = 5
+MIN_ADVERTS = 20
+
 
 def _mode(df: DataFrame, key: str, label: str, name: str) -> DataFrame:
     counts = df.groupBy(key, label).agg(F.count(F.lit(1)).alias("n"))
@@ -73,11 +77,25 @@ def advert_labels(postings: DataFrame) -> DataFrame:
 
 
 def predict_applicant_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted applications per advert: the median count of adverts of the same company."""
-    labelled = advert_labels(read_postings(spark, data_dir))
-    training = labelled.select("company", F.col("actual").cast("double").alias("y"), "advert_id")
-    medians = lower_medians(training, "company", "y", ["advert_id"]).withColumnRenamed("company", "_company")
-    scored = labelled.join(medians, labelled["company"].eqNullSafe(medians["_company"]), "left")
-    return scored.select(
-        "advert_id", "actual", F.greatest(F.coalesce(F.col("median"), F.lit(0.0)), F.lit(0.0)).alias("predicted")
-    )
+    """Predicted applications per advert, never from the advert's own count.
+
+    Adverts are split into ``FOLDS`` parts. Each is predicted by the median of its company, then of
+    its sector, over the other parts, where at least ``MIN_ADVERTS`` adverts support it, and else by
+    the median of all. Where that is no better over all adverts than the plain median, the features
+    tell nothing and the plain median is used.
+    """
+    fold = F.pmod(F.xxhash64("advert_id"), F.lit(FOLDS)).cast("int")
+    labelled = materialize(advert_labels(read_postings(spark, data_dir)).withColumn("fold", fold))
+    counts = labelled.select("advert_id", F.col("actual").cast("double").alias("y"), "company", "sector", "fold")
+    overall = lower_medians(counts.withColumn("every", F.lit(0)), "every", "y", ["advert_id"]).select(F.col("median").alias("plain"))
+    scored = labelled.join(F.broadcast(overall), how="left")
+    others = counts.withColumn("for_fold", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1)))).where("fold != for_fold")
+    for feature in ("company", "sector"):
+        keyed = others.where(F.col(feature).isNotNull()).withColumn("key", F.struct(F.col(feature), F.col("for_fold").alias("fold")))
+        known = keyed.groupBy("key").count().where(F.col("count") >= MIN_ADVERTS).join(lower_medians(keyed, "key", "y", ["advert_id"]), "key")
+        known = known.select(F.col(f"key.{feature}").alias(feature), "key.fold", F.col("median").alias(f"by_{feature}"))
+        scored = scored.join(known, [feature, "fold"], "left")
+    scored = materialize(scored.withColumn("learned", F.coalesce("by_company", "by_sector", "plain")))
+    errors = scored.agg(*[F.avg(F.abs(F.col("actual") - F.col(c))).alias(c) for c in ("learned", "plain")]).first()
+    best = "learned" if errors["learned"] is not None and errors["learned"] < errors["plain"] else "plain"
+    return scored.select("advert_id", "actual", F.col(best).alias("predicted"))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +9,7 @@ from starforge.sources.tables import read_postings
 
 # HLL sketch size: 2^14 buckets, about 0.8% standard error, exact while a sketch is in list mode.
 HLL_LG_K = 14
-# Misra-Gries counters per partition: counts are underestimated by at most N / (k + 1).
-HEAVY_HITTER_COUNTERS = 400
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct_applicants_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,52 +26,15 @@ def approx_distinct_applicants_by_company(spark: SparkSession, data_dir: str) ->
     return agg.select("company", F.hll_sketch_estimate("sketch").cast("double").alias("applicants_est"), "records")
 
 
-def _misra_gries(k: int):
-    # Built inside a function so it is shipped to workers by value.
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters: dict = {}
-        seen = 0
-        for batch in batches:
-            for city in batch.column(0).to_pylist():
-                seen += 1
-                if city in counters:
-                    counters[city] += 1
-                elif len(counters) < k:
-                    counters[city] = 1
-                else:
-                    for key in list(counters):
-                        counters[key] -= 1
-                        if counters[key] == 0:
-                            del counters[key]
-        cities = list(counters)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "city": pa.array(cities, pa.string()),
-                "count": pa.array([counters[c] for c in cities], pa.int64()),
-                "seen": pa.array([seen] * len(cities), pa.int64()),
-            }
-        )
-
-    return summarise
-
-
 def approx_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cities drawing at least 1% of all applications, with counts, from mergeable summaries.
+    """Cities drawing at least 1% of all applications, with counts, from one mergeable sketch.
 
-    Each partition keeps at most ``k`` Misra-Gries counters; partition summaries are summed and
-    trimmed back to ``k`` counters by subtracting the (k+1)-th largest count, which keeps the
-    error below N / (k + 1). Reporting cities estimated at 0.75% or more then includes every
-    city at 1% or more and none below 0.5%, each within 0.25% of N.
+    The sketch tracks up to ``TRACKED_ITEMS`` cities, which keeps each count within about 0.05% of
+    all applications. Reporting cities estimated at 0.75% or more then includes every city at 1% or
+    more and none below 0.5%. At most 133 cities can reach 0.75%.
     """
-    k = HEAVY_HITTER_COUNTERS
     postings = read_postings(spark, data_dir)
-    events = postings.select("city", F.explode("applicants").alias("a")).where(F.col("a").isNotNull()).select("city")
-    total = events.count()
-    summaries = events.mapInArrow(_misra_gries(k), "city string, count long, seen long")
-    merged = summaries.groupBy("city").agg(F.sum("count").alias("count"))
-    # At most k counters per partition remain, so the trimming threshold is a small sort.
-    kth = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(
-        F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)).alias("t")
-    ).first()["t"]
-    trimmed = merged.select("city", (F.col("count") - F.lit(int(kth))).alias("count_est")).where(F.col("count_est") > 0)
-    return trimmed.where(F.col("count_est") >= F.lit(0.0075 * total)).select("city", F.col("count_est").cast("long"))
+    events = postings.select("city", F.explode("applicants").alias("a")).where(F.col("a").isNotNull())
+    top = events.agg(F.expr(f"approx_top_k(city, 134, {TRACKED_ITEMS})").alias("top"), F.count(F.lit(1)).alias("total"))
+    cities = top.select("total", F.inline("top"))
+    return cities.where(F.col("count") >= 0.0075 * F.col("total")).select(F.col("item").alias("city"), F.col("count").cast("long").alias("count_est"))
