@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from starforge.functions.text import normalized_text, url_host
 from starforge.operators.components import connected_components, star_edges
+from starforge.operators.keys import materialize
 from starforge.sources.tables import read_postings
 
+# Minimum hashes of near-duplicate search: texts with nine in ten pieces alike share a band almost surely.
+BANDS = 8
+BAND_ROWS = 3
+
 
 def company_alias_groups(postings: DataFrame) -> DataFrame:
     """``(company, canonical, group_size)`` for every distinct non-NULL company value."""
@@ -39,19 +44,38 @@ def _posting_text(c: str) -> F.Column:
     return F.trim(F.regexp_replace(cleaned, r"\s+", " "))
 
 
+def similar_texts(texts: DataFrame, column: str) -> DataFrame:
+    """``(node, component)`` for distinct texts, linked where they differ in a tenth of their letters at most.
+
+    Texts meet where a band of ``BAND_ROWS`` minimum hashes of their three-letter pieces is equal.
+    Each band's texts are compared with the least of them only, so a common text adds no pairs.
+    """
+    nodes = texts.select(F.col(column).alias("node")).where(F.col("node").isNotNull()).distinct()
+    places = F.sequence(F.lit(1), F.greatest(F.char_length("node") - 2, F.lit(1)))
+    pieces = materialize(nodes.withColumn("pieces", F.transform(places, lambda i: F.xxhash64(F.substring(F.col("node"), i, F.lit(3))))))
+
+    def least(seed: int) -> F.Column:
+        return F.array_min(F.transform("pieces", lambda piece: F.xxhash64(piece, F.lit(seed))))
+
+    bands = [F.xxhash64(F.lit(b), *[least(b * BAND_ROWS + k) for k in range(BAND_ROWS)]) for b in range(BANDS)]
+    edges = star_edges(pieces.select("node", F.explode(F.array(*bands)).alias("band")), "band", "node").distinct()
+    longest = F.greatest(F.char_length("src"), F.char_length("dst"))
+    return connected_components(nodes, edges.where(F.levenshtein("src", "dst") * 10 <= longest))
+
+
 def near_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct posting ids whose title, company and city read the same once normalised.
+    """Distinct posting ids whose title, company and city read nearly the same.
 
-    One row per posting id in a group of two or more ids: the group's text key, its least id
-    as the representative, and the number of ids in the group.
+    One row per posting id and text in a group of two or more ids: the normalised text, the group's
+    least id as the representative, and the number of ids in the group.
     """
     postings = read_postings(spark, data_dir).where(F.col("id").isNotNull())
     texts = postings.select("id", "title", "company", "city").distinct()
-    keyed = texts.select(
-        "id",
-        F.concat_ws(" | ", _posting_text("title"), _posting_text("company"), _posting_text("city")).alias("text_key"),
-    ).distinct()
-    groups = keyed.groupBy("text_key").agg(
+    keyed = materialize(
+        texts.select("id", F.concat_ws(" | ", *[_posting_text(c) for c in ("title", "company", "city")]).alias("text_key")).distinct()
+    )
+    grouped = keyed.join(similar_texts(keyed, "text_key").withColumnRenamed("node", "text_key"), "text_key")
+    groups = grouped.groupBy("component").agg(
         F.count_distinct("id").cast("long").alias("ids"), F.min("id").alias("representative")
     ).where(F.col("ids") >= 2)
-    return keyed.join(groups, "text_key").select("id", "text_key", "representative", "ids")
+    return grouped.join(groups, "component").select("id", "text_key", "representative", "ids")
