@@ -1,4 +1,4 @@
-"""Signatures of licences: hand-written patterns, each with the keyword that must occur for it."""
+"""Signatures of licences: hand-written patterns, each with keywords of which one occurs in every match."""
 
 from __future__ import annotations
 
@@ -6,17 +6,20 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """Lower ``priority`` wins where two rules match the same place; ``weight`` is the evidence."""
+    """Lower ``priority`` wins where two rules match the same place; ``weight`` is the evidence.
+
+    ``keywords`` are in lower case, with single blanks for white space.
+    """
 
     label: str
-    keyword: str
+    keywords: list[str]
     pattern: str
     priority: int
     weight: float
 
 
-# Label (the SPDX identifier in lower case), keyword, and pattern of the name. Patterns ignore the
-# case of ASCII letters; a blank stands for any white space.
+# Label (the SPDX identifier in lower case), keywords parted by |, and pattern of the name. Patterns
+# ignore the case of ASCII letters; a blank stands for any white space.
 NAMES = [
     ("0bsd", "bsd", r"(?:zero[- ]clause|0-clause) bsd(?: licen[sc]e)?"),
     ("afl-3.0", "academic", r"academic free licen[sc]e(?:,? (?:version|v\.?) ?\d(?:\.\d)?)?"),
@@ -34,11 +37,11 @@ NAMES = [
     ("bsl-1.0", "boost", r"boost software licen[sc]e(?:[-,]? (?:version |v\.? ?)?1\.0)?"),
     ("busl-1.1", "business", r"business source licen[sc]e(?:,? (?:version |v\.? ?)?1\.1)?"),
     ("cc0-1.0", "cc0", r"cc0(?:[- ]1\.0)?(?: universal)?"),
-    ("cc-by-nc-nd", "nc", r"cc[- ]by-nc-nd(?:[- ]\d\.\d)?|creative commons attribution-noncommercial-noderiv(?:ative)?s"),
-    ("cc-by-nc-sa", "nc", r"cc[- ]by-nc-sa(?:[- ]\d\.\d)?|creative commons attribution-noncommercial-sharealike"),
-    ("cc-by-nc", "nc", r"cc[- ]by-nc(?:[- ]\d\.\d)?|creative commons attribution-noncommercial"),
-    ("cc-by-nd", "nd", r"cc[- ]by-nd(?:[- ]\d\.\d)?|creative commons attribution-noderiv(?:ative)?s"),
-    ("cc-by-sa", "sa", r"cc[- ]by-sa(?:[- ]\d\.\d)?|creative commons attribution-sharealike"),
+    ("cc-by-nc-nd", "by-nc-nd|noncommercial-noderiv", r"cc[- ]by-nc-nd(?:[- ]\d\.\d)?|creative commons attribution-noncommercial-noderiv(?:ative)?s"),
+    ("cc-by-nc-sa", "by-nc-sa|noncommercial-sharealike", r"cc[- ]by-nc-sa(?:[- ]\d\.\d)?|creative commons attribution-noncommercial-sharealike"),
+    ("cc-by-nc", "by-nc|noncommercial", r"cc[- ]by-nc(?:[- ]\d\.\d)?|creative commons attribution-noncommercial"),
+    ("cc-by-nd", "by-nd|noderiv", r"cc[- ]by-nd(?:[- ]\d\.\d)?|creative commons attribution-noderiv(?:ative)?s"),
+    ("cc-by-sa", "by-sa|sharealike", r"cc[- ]by-sa(?:[- ]\d\.\d)?|creative commons attribution-sharealike"),
     ("cc-by", "creative commons", r"creative commons attribution(?: \d\.\d)?(?: international| unported| generic)?"),
     ("cddl-1.0", "common development", r"common development and distribution licen[sc]e(?:,? (?:version |v\.? ?)?1\.\d)?"),
     ("cecill-2.1", "cecill", r"cecill(?:-[bc])?(?: free software)? licen[sc]e"),
@@ -64,7 +67,7 @@ NAMES = [
     ("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[sc]e"),
     ("lppl-1.3c", "latex", r"latex project public licen[sc]e"),
     ("mit-0", "no attribution", r"mit no attribution(?: licen[sc]e)?"),
-    ("mit", "mit", r"(?:mit|expat|x11) licen[sc]e"),
+    ("mit", "mit licen|expat|x11", r"(?:mit|expat|x11) licen[sc]e"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e,? (?:version |v\.? ?)?1\.1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e(?:,? (?:version |v\.? ?)?2\.0)?"),
     ("ms-pl", "microsoft", r"microsoft public licen[sc]e"),
@@ -83,7 +86,7 @@ NAMES = [
     ("php-3.01", "php", r"php licen[sc]e"),
     ("polyform", "polyform", r"polyform (?:noncommercial|small business|shield|strict) licen[sc]e"),
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
-    ("psf-2.0", "python", r"python software foundation licen[sc]e|psf licen[sc]e"),
+    ("psf-2.0", "python|psf", r"python software foundation licen[sc]e|psf licen[sc]e"),
     ("qpl-1.0", "q public", r"q public licen[sc]e"),
     ("rpl-1.5", "reciprocal", r"reciprocal public licen[sc]e"),
     ("ruby", "ruby", r"ruby licen[sc]e"),
@@ -98,7 +101,7 @@ NAMES = [
     ("zpl-2.1", "zope", r"zope public licen[sc]e"),
 ]
 
-# Sentences of licence texts and notices: label, keyword, pattern, weight.
+# Sentences of licence texts and notices: label, keywords, pattern, weight.
 NOTICES = [
     ("apache-2.0", "apache.org", r"https?://(?:www\.)?apache\.org/licenses/license-2\.0(?:\.txt|\.html)?", 1.0),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms, with or without modification", 1.0),
@@ -115,7 +118,7 @@ NOTICES = [
     ("lgpl", "gnu.org", r"https?://(?:www\.)?gnu\.org/(?:licenses|copyleft)/lgpl[-.\w]*", 1.0),
     ("mit", "permission is hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy", 1.0),
     ("mpl-2.0", "mozilla.org", r"https?://(?:www\.)?mozilla\.org/(?:en-us/)?mpl/2\.0", 1.0),
-    ("no-redistribution", "redistribut", r"(?:may|must) not be (?:reproduced|copied|redistributed)", 0.8),
+    ("no-redistribution", "not be reproduced|not be copied|not be redistributed", r"(?:may|must) not be (?:reproduced|copied|redistributed)", 0.8),
     ("proprietary", "proprietary", r"(?:proprietary and confidential|confidential and proprietary)", 0.8),
     ("public-domain", "public domain", r"(?:released into|placed in|dedicated to|is in) the public domain", 0.8),
     ("reserved", "reserved", r"(?:all|some) rights reserved", 0.6),
@@ -125,18 +128,19 @@ NOTICES = [
 
 def rules() -> list[Rule]:
     """All rules: the notices, and for each licence its name, a grant under it and its SPDX line."""
-    out = [Rule(label, keyword, pattern, 1, weight) for label, keyword, pattern, weight in NOTICES]
-    for label, keyword, name in NAMES:
-        out.append(Rule(label, keyword, rf"(?:licen[sc]ed|released|distributed|published|available) under (?:the )?(?:terms of the )?(?:{name})", 2, 1.0))
-        out.append(Rule(label, keyword, f"(?:{name})", 3, 0.7))
+    out = [Rule(label, keywords.split("|"), pattern, 1, weight) for label, keywords, pattern, weight in NOTICES]
+    for label, parted, name in NAMES:
+        keywords = parted.split("|")
+        out.append(Rule(label, keywords, rf"(?:licen[sc]ed|released|distributed|published|available) under (?:the )?(?:terms of the )?(?:{name})", 2, 1.0))
+        out.append(Rule(label, keywords, f"(?:{name})", 3, 0.7))
         identifier = label.replace(".", r"\.")
-        out.append(Rule(label, "spdx-license-identifier", rf"spdx-license-identifier: ?{identifier}(?:-only|-or-later|\+)?(?![\w.-])", 0, 1.0))
-    spaced = [r.pattern.replace(" ?", r"\s*").replace(" ", r"\s+") for r in out]
+        out.append(Rule(label, ["spdx-license-identifier"], rf"spdx-license-identifier: ?{identifier}(?:-only|-or-later|\+)?(?![\w.-])", 0, 1.0))
+    spaced = [r.pattern.replace("[- ]", "(?:-| )").replace(" ?", r"\s*").replace(" ", r"\s+") for r in out]
     return [r._replace(pattern=rf"(?i)(?<!\w)(?:{pattern})(?!\w)") for r, pattern in zip(out, spaced)]
 
 
 # Every match of a rule holds one of these, so a text without them needs no rule.
 GATES = (
-    "licen", "copyright", "rights", "cc0", "cc", "creative commons", "bsd", "mit no", "permission", "redistribut",
-    "gnu.org", "mozilla.org", "must not be", "may not be", "proprietary", "public domain",
+    "licen", "copyright", "rights", "cc", "creative commons", "bsd", "mit no", "permission", "redistribut",
+    "gnu.org", "mozilla.org", "creativecommons", "must not be", "may not be", "proprietary", "public domain",
 )

@@ -1,7 +1,8 @@
 """Licence scan by ordered signature rules, in built-in functions only.
 
-A text that holds none of a few gate words is done at once. For the others, the rules whose keyword
-occurs are matched, each giving the places it found. Where one place lies inside another only the
+A text that holds none of a few gate words is done at once. For the others, the rules of which a
+keyword occurs are matched, each giving the places it found. Gate words and keywords are looked up in
+a lower-case copy whose runs of white space are single blanks, so a line break hides none. Where one place lies inside another only the
 outer one counts, and of two rules for the same place the one with the lower priority number.
 """
 
@@ -24,7 +25,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 # and the matches (`1`). Sizes are negative so that, of places with one start, the longest sorts first.
 PLACES = r"""
 flatten(transform(
-  filter(gate.rules, r -> contains(gate.lowered, r.keyword)),
+  filter(gate.rules, r -> exists(r.keywords, k -> contains(gate.lowered, k))),
   r -> aggregate(
     arrays_zip(split(text, r.pattern, -1), regexp_extract_all(text, r.pattern, 0)),
     named_struct('at', 0, 'found', CAST(array() AS array<struct<start:int,size:int,priority:int,label:string,weight:double>>)),
@@ -56,11 +57,12 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     table = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in rule._asdict().items()]) for rule in rules()])
-    # As a lambda's argument, the lower-case text is made once for all gate words.
-    gated = F.exists(F.array(F.lower("text")), lambda low: reduce(or_, [low.contains(word) for word in GATES]))
+    # As a lambda's argument, the lower-case text is made once for all gate words. It is NULL without any.
+    lowered = F.regexp_replace(F.lower("text"), r"[ \t-\r]{2,}|[\t-\r]", " ")
+    gated = F.get(F.filter(F.array(lowered), lambda low: reduce(or_, [low.contains(word) for word in GATES])), F.lit(0))
     phrase = "(?i) (?:" + "|".join(PHRASES) + ")(?= )"
-    counted = source.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    counted = counted.select("id", "text", F.size("words").cast("long").alias("n_words"), F.when(gated, F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))).alias("line"))
+    counted = source.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).withColumn("lowered", gated)
+    counted = counted.select("id", "text", "lowered", F.size("words").cast("long").alias("n_words"), F.when(F.col("lowered").isNotNull(), F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))).alias("line"))
     plain = counted.withColumn("gaps", F.split("line", phrase, -1)).withColumn("hits", F.regexp_extract_all("line", F.lit(phrase), F.lit(0)))
 
     def blanks(text):
@@ -73,7 +75,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.when(n_base > 0, blanks(F.element_at("gaps", 1))).alias("first_word"),
         F.when(n_base > 0, F.col("n_words") - blanks(F.element_at("gaps", -1)) + 1 - blanks(F.element_at("hits", -1))).alias("last_word"),
         F.coalesce(F.array_distinct(named), F.array().cast("array<string>")).alias("base"),
-        F.when(F.col("line").isNotNull(), F.struct(F.lower("text").alias("lowered"), table.alias("rules"))).alias("gate"),
+        F.when(F.col("lowered").isNotNull(), F.struct("lowered", table.alias("rules"))).alias("gate"),
     )
     found = based.withColumn("places", F.when(F.col("gate").isNotNull(), F.expr(PLACES))).withColumn("found", F.expr(OUTERMOST))
     every = F.array_union("base", F.coalesce("found.labels", F.array().cast("array<string>")))

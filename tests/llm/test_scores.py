@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from re import _parser as regex
 
 from pyspark.sql import functions as F
 
 from starforge.llm import languages, licences, pages, toxicity
+from starforge.llm.licence_rules import rules
 from starforge.llm.page_samples import labelled_pages
 
 
@@ -83,6 +85,38 @@ def test_licences(spark):
     assert got[5].first_word is None and all(0 <= r.score <= 1 for r in got)
 
 
+def samples(parsed) -> list[str]:
+    """Texts a pattern matches, with each of its alternatives in one of them at least."""
+    parts = []
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            parts.append([chr(value)])
+        elif kind == "IN":
+            kinds = {"CATEGORY_DIGIT": "1", "CATEGORY_WORD": "x", "CATEGORY_SPACE": " "}
+            parts.append([chr(v) if str(k) == "LITERAL" else kinds[str(v)] for k, v in value])
+        elif kind == "BRANCH":
+            parts.append([text for branch in value[1] for text in samples(branch)])
+        elif kind == "SUBPATTERN":
+            parts.append(samples(value[3]))
+        elif kind == "MAX_REPEAT":
+            parts.append([*samples(value[2]), *[""] * (value[0] == 0)])
+        else:
+            assert kind == "ASSERT_NOT"
+    first = [options[0] for options in parts]
+    return ["".join(first), *("".join([*first[:k], option, *first[k + 1 :]]) for k, options in enumerate(parts) for option in options[1:])]
+
+
+def test_every_licence_alternative(spark):
+    rows = []
+    for rule in rules():
+        for text in samples(regex.parse(rule.pattern)):
+            rows += [(rule.label, text), (rule.label, text.upper().replace(" ", "\n  "))]
+    got = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string").repartition(8)).select("id", "labels")
+    missed = got.where(~F.array_contains(F.split("labels", ","), F.col("id"))).collect()
+    assert not missed
+
+
 def test_pages(spark):
     model = pages.ChainModel(labelled_pages(200))
     right = total = 0
