@@ -27,15 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of all with equal text."""
+    """Keep one row of all with equal text: the one with the smallest id, NULL being the largest."""
+    rows = _keyed(docs)
     index = digests.DigestIndex(spark, f"pipeline_digests_{uuid.uuid4().hex}")
-    return _without(docs, digests.deduplicate(docs, index).where(~F.col("kept")))
+    return _without(rows, digests.deduplicate(rows, index, "key").where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group linked by similar five-word shingles."""
-    found = similarity.near_duplicates(docs)
-    return _without(docs, found.where(~F.col("id").eqNullSafe(F.col("component"))))
+    """Keep one row of every group linked by similar five-word shingles: the one with the smallest id, NULL being the largest."""
+    rows = _keyed(docs)
+    found = similarity.near_duplicates(rows, id_col="key")
+    return _without(rows, found.where(F.col("id") != F.col("component")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,10 +53,19 @@ def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return tokens.select(F.col("id").alias("doc_id"), "tokens", F.size("tokens").alias("n_tokens"), F.sha2("decoded", 256).alias("text_sha256"))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among the dropped ones."""
-    gone = dropped.select(F.col("id").alias("dropped_id"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["dropped_id"]), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """A written copy of the documents with a ``key`` for each row, in the order of their ids.
+
+    Ids can be NULL or stand in several rows, so they do not tell which row to drop.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    return materialize(docs.withColumn("key", key))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The keyed documents whose row is not among the dropped ones, without their keys."""
+    gone = dropped.select(F.col("id.row").alias("dropped_row"))
+    return rows.join(gone, F.col("key.row") == F.col("dropped_row"), "left_anti").drop("key")
 
 
 STAGES = [
