@@ -29,6 +29,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SILENT = frozenset("script style noscript template head title svg math iframe object textarea select option canvas".split())
 # An open element of the first kind ends where one of the second begins.
 ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+# Any other element, or text, ends an open head.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 SCOPES = frozenset("ul ol dl table article section div main body".split())
 
 
@@ -60,7 +62,15 @@ class Blocks(HTMLParser):
         self.silent -= sum(tag in SILENT for tag, _, _ in self.stack[place:])
         del self.stack[place:]
 
+    def end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self.pop_to(len(self.stack) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.handle_endtag("head")  # with all that was left open in it
+        elif tag not in HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -81,7 +91,9 @@ class Blocks(HTMLParser):
         self.silent += tag in SILENT
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # as browsers do, a slash does not close other elements
+        self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # as in browsers, a slash does not close elements of HTML
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         for place in range(len(self.stack) - 1, -1, -1):
@@ -90,6 +102,8 @@ class Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.silent:
             self.parts.append(data)
             if any(tag == "a" for tag, _, _ in self.stack):

@@ -131,3 +131,14 @@ def test_pages(spark):
     got = pages.extract_main_text(docs, model).orderBy(F.col("id").asc_nulls_last()).collect()
     assert [r.text for r in got] == ["A & b\nOne two three.\nFour."] * 2 + ["", "", ""]
     assert got[0].n_chars == len(got[0].text)
+
+
+def test_text_after_open_head_or_closed_drawing():
+    def texts(html: str) -> list[str]:
+        return [text for text, *_ in pages.Blocks(html).found]
+
+    for start in ("<body><p>", "<p>", "<a href=/>", ""):
+        assert texts(f"<html><head><title>No</title><meta charset=utf-8>{start}One.<p>Two.") == ["One.", "Two."]
+    assert texts("<head><noscript><img src=x>No</noscript><title>No</title></head><body>One.") == ["One."]
+    for drawing in ("<svg class=icon />", "<math/>", "<svg><path d=M0/><text>No</text></svg>"):
+        assert texts(f"<div>{drawing}<p>One.</p></div>") == ["One."]
