@@ -19,6 +19,7 @@ from starforge.functions.dates import (
     plausible_seconds,
     week_of_year,
 )
+from starforge.model import CALENDAR_DAYS, CALENDAR_START
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.operators.snapshots import RECORD_ORDER
 from starforge.sources.tables import read_postings
@@ -285,3 +286,29 @@ SELECT id, first_name, last_name, application_date,
        company, sector, city, title, age, first_seen
 FROM ranked WHERE rn = 1
 """
+
+
+def open_adverts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts open on each calendar day per sector, from their publication date and active days.
+
+    An advert counts as delivered last. Instead of a row per advert and day, each advert adds one on
+    its first day and takes one off after its last; running sums of those changes give the counts. A
+    sector has at most one change per calendar day, however many adverts it has.
+    """
+    state = F.struct("sector", F.col("adverts.publicationDateTime").alias("published"), F.col("adverts.activeDays").alias("days"))
+    latest = read_postings(spark, data_dir).where(F.col("adverts.id").isNotNull()).groupBy("adverts.id").agg(F.max_by(state, F.struct(*RECORD_ORDER)).alias("advert"))
+    # Days are counted from the first of the calendar; an advert may have opened before it.
+    first = F.floor(F.col("advert.published") / 86400).cast("long") - F.unix_date(F.to_date(F.lit(CALENDAR_START)))
+    spans = latest.where("advert.days >= 1").select("advert.sector", first.alias("first"), (first + F.col("advert.days")).alias("end"))
+    spans = spans.where((F.col("end") > 0) & (F.col("first") < CALENDAR_DAYS))
+    changes = spans.select(
+        "sector",
+        F.inline(F.array(
+            F.struct(F.greatest("first", F.lit(0)).alias("from_day"), F.lit(1).alias("change")),
+            F.struct(F.least("end", F.lit(CALENDAR_DAYS)).alias("from_day"), F.lit(-1).alias("change")),
+        )),
+    ).groupBy("sector", "from_day").agg(F.sum("change").alias("change"))
+    by_day = Window.partitionBy("sector").orderBy("from_day")
+    levels = changes.select("sector", "from_day", F.lead("from_day").over(by_day).alias("next"), F.sum("change").over(by_day).alias("open_adverts"))
+    days = levels.where("open_adverts > 0").withColumn("day", F.explode(F.sequence("from_day", F.col("next") - 1)))
+    return days.select(F.date_add(F.to_date(F.lit(CALENDAR_START)), F.col("day").cast("int")).alias("day"), "sector", "open_adverts")

@@ -149,14 +149,13 @@ def _record_json() -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in RECORD_COLUMNS]))
 
 
-def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_files(postings: DataFrame) -> DataFrame:
     """Files whose records equal, position by position, those of an earlier file.
 
     Files are first grouped by record count and two independent 64-bit fingerprints summed over
     ``(record_no, record)``; each candidate is then checked record by record against the
     earliest file of its group with a join, so the result is exact.
     """
-    postings = read_postings(spark, data_dir)
     recs = postings.select("source_file", "file_modified", "record_no", _record_json().alias("body"))
     h1 = F.xxhash64(F.col("record_no"), F.col("body")).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("second"), F.col("body"), F.col("record_no")).cast("decimal(38,0)")
@@ -186,6 +185,11 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files that are copies of an earlier file under a new name."""
+    return repeated_files(read_postings(spark, data_dir))
+
+
 def duplicate_records_in_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal records inside one file: the first record number and the group size."""
     postings = read_postings(spark, data_dir)

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import epoch_to_date, key_to_date
+from starforge.functions.text import normalized_text
 from starforge.model import DATE_TABLE, DIMENSIONS, FACTS, STAGING_COLUMNS, STAGING_TABLE
 from starforge.operators.dimensions import any_null
 from starforge.operators.flatten import applicant_count
-from starforge.operators.keys import assign_surrogate_keys
+from starforge.operators.keys import assign_surrogate_keys, materialize
 from starforge.plans.star_load import StarLoad, run_load, warehouse_row_counts
 from starforge.session import scratch_dir
 from starforge.sources.tables import read_postings
@@ -143,6 +144,7 @@ def stage_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _members(load: StarLoad) -> DataFrame:
     """All dimension members as (dimension, part1, part2, load_id, has_null)."""
+    load.compute_dimensions([d.table for d in DIMENSIONS])
     parts = []
     for d in DIMENSIONS:
         dim = load.full_dimension(d.table)
@@ -297,3 +299,26 @@ def redelivered_fact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame
         .where(F.col("batches") >= 2)
     )
 
+
+
+def dimension_member_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members added per dimension and month, and how many repeat an earlier one except for case, spaces or form.
+
+    Of the members that share a normalised key, all but the first count as variants; keys with a NULL
+    part never do.
+    """
+    load = StarLoad(read_postings(spark, data_dir))
+    months = load.batches.select("load_id", F.trunc("file_modified", "month").alias("month"))
+    members = _members(load)
+    # Each distinct text is normalised once.
+    texts = members.select(F.explode(F.array("part1", "part2")).alias("text")).where("text IS NOT NULL").distinct()
+    forms = materialize(texts.withColumn("form", normalized_text("text")))
+    for part in ("part1", "part2"):
+        members = members.join(forms.select(F.col("text").alias(part), F.col("form").alias(f"{part}_form")), part, "left")
+    members = materialize(members.select("dimension", "load_id", "has_null", "part1_form", "part2_form"))
+    dated = members.join(months, "load_id")
+    added = dated.groupBy("dimension", "month").agg(F.count(F.lit(1)).alias("members_added"), F.count_if(~F.col("has_null")).alias("keys"))
+    firsts = members.where(~F.col("has_null")).groupBy("dimension", "part1_form", "part2_form").agg(F.min("load_id").alias("load_id"))
+    firsts = firsts.join(months, "load_id").groupBy("dimension", "month").agg(F.count(F.lit(1)).alias("firsts"))
+    variants = F.col("keys") - F.coalesce("firsts", F.lit(0))
+    return added.join(firsts, ["dimension", "month"], "left").select("dimension", "month", "members_added", variants.alias("variant_members"))

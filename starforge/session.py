@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,9 +40,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+_open_scopes: list[list[str]] = []
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint folder for one run's tables."""
-    return f"{checkpoint_dir(spark)}/starforge-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_dir(spark)}/starforge-{purpose}-{uuid.uuid4().hex[:12]}"
+    for made in _open_scopes:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def discarded_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the ``with`` block when it ends.
+
+    For work whose results are written elsewhere and whose intermediate copies must not stay, such as
+    those with personal names. DataFrames that read from those copies are unusable afterwards.
+    """
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes.remove(made)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
