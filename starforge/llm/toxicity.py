@@ -12,8 +12,8 @@ a marked word weigh more in a short text than in a long one.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from starforge.llm.joins import with_id
 from starforge.llm.lookup import KeyTable
-from starforge.llm.texts import ALPHANUMERIC, LOWER_VALUES, slices, utf8, windows, word_hashes, words
+from starforge.llm.texts import ALPHANUMERIC, LOWER_VALUES, mix, slices, utf8, windows, word_hashes, words
 from starforge.operators.keys import materialize
 from starforge.sources.tables import read_table
 
 PREFIXES = (4, 6, 8)
 SAMPLE_ROWS = 20_000
-MAX_TERMS = 4096
-MIN_SHARE = 0.01
-MIN_LIFT = 3
-FAMILY_WORDS = 3
+FAMILY_WORDS, FAMILY_HASHES = 3, 6
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_WEIGHT = 0.05
@@ -116,6 +113,12 @@ class Neighbours:
             at, width = at + width, width * 2
         return found, cosines
 
+    def shares(self, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """How much of a vote each entry's examples have: all as near as the last share the votes still open."""
+        last = cosines == cosines.min(initial=2)
+        open_votes = max(NEIGHBOURS - self.sizes[found[~last]].sum(), 0)
+        return np.where(last, min(open_votes / max(self.sizes[found[last]].sum(), 1), 1), 1)
+
     def score(self, numbers: np.ndarray, counts: np.ndarray) -> tuple[float, list]:
         """The votes for label 1 by squared cosine, and the ids of the examples that voted."""
         if not len(numbers) or not len(self.ids):
@@ -126,7 +129,7 @@ class Neighbours:
             if len(self.answers) >= 1 << 16:
                 self.answers.clear()
             found, cosines = self.nearest(numbers, weights)
-            near = cosines**2
+            near = cosines**2 * self.shares(found, cosines)
             score = (near @ self.votes[found] + PRIOR_WEIGHT * self.base_rate) / (near @ self.sizes[found] + PRIOR_WEIGHT)
             evidence = [name for k in found[:NEIGHBOURS] for name in self.ids[k]]
             self.answers[key] = min(max(float(score), 0.0), 1.0), evidence[:NEIGHBOURS]
@@ -145,7 +148,7 @@ def _counted(data: np.ndarray, offsets: np.ndarray, table: KeyTable) -> tuple[np
 
 
 def one_of_each_family(rows: DataFrame) -> DataFrame:
-    """One row of those whose word sequences share their smallest hash.
+    """One row of those whose sets of word sequences agree in ``FAMILY_HASHES`` smallest hashes: the one with the smallest id.
 
     Copies and most near-copies of a text do. Counted one by one, they would make all its words
     look like marks of its label.
@@ -156,19 +159,24 @@ def one_of_each_family(rows: DataFrame) -> DataFrame:
             data, offsets = utf8(batch.column("text"))
             starts, ends, upto = words(data, offsets, ALPHANUMERIC)
             hashes = word_hashes(data, starts, ends, LOWER_VALUES)
-            least = [windows(hashes[a:b], min(FAMILY_WORDS, b - a)).min() if b > a else 0 for a, b in zip(upto, upto[1:])]
-            yield batch.append_column("family", pa.array(np.array(least, np.uint64).view(np.int64)))
+            family = np.zeros(batch.num_rows, np.uint64)
+            for k, (a, b) in enumerate(zip(upto, upto[1:])):
+                runs = windows(hashes[a:b], min(FAMILY_WORDS, b - a)) if b > a else hashes[:0]
+                for seed in range(FAMILY_HASHES if len(runs) else 0):
+                    family[k] = mix(family[k : k + 1] + mix(runs + np.uint64(seed)).min())[0]
+            yield batch.append_column("family", pa.array(family.view(np.int64)))
 
     schema = StructType([*rows.schema.fields, StructField("family", LongType())])
-    return materialize(rows.mapInArrow(keyed, schema).dropDuplicates(["family", "label"]).drop("family"))
+    first = rows.mapInArrow(keyed, schema).groupBy("family", "label").agg(F.min(F.struct("id", "text")).alias("first"))
+    return materialize(first.select("first.id", "first.text", "label"))
 
 
 def fit(docs: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> Neighbours:
     """An index of about ``sample_rows`` labelled rows, chosen by a hash of their text.
 
-    The vocabulary has at most ``MAX_TERMS`` terms: those whose share differs most between the
-    labels, by a likelihood ratio that chance reaches for about one term of all, and that occur in
-    ``MIN_SHARE`` of the rows with label 1, ``MIN_LIFT`` times as often as in the others. Of copies and near-copies one row counts. Rows with a NULL label are skipped.
+    The vocabulary has every term that is more frequent with label 1, by a likelihood ratio that
+    chance reaches for about one term of all. Of copies and near-copies one row counts. Rows with a
+    NULL label are skipped.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
@@ -197,12 +205,11 @@ def fit(docs: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str =
         missing = F.lit(float(size)) - seen
         return there + F.when(missing > 0, missing * F.log(missing / size / (1 - rate))).otherwise(0.0)
 
-    least = 2 * math.log(max(counted.count(), 2))
+    least = NormalDist().inv_cdf(1 - 1 / max(counted.count(), 3)) ** 2
     rate = F.col("n") / max(n0 + n1, 1)
     evidence = 2 * (part(F.col("n1"), max(n1, 1), rate) + part(F.col("n") - F.col("n1"), max(n0, 1), rate))
-    useful = counted.where(F.col("n") < n0 + n1).withColumn("evidence", evidence).where((F.col("evidence") >= least) & (F.col("n1") >= MIN_SHARE * n1))
-    useful = useful.where(F.col("n1") * max(n0, 1) > MIN_LIFT * (F.col("n") - F.col("n1")) * max(n1, 1))
-    chosen = useful.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).toArrow()
+    more = F.col("n1") * max(n0, 1) > (F.col("n") - F.col("n1")) * max(n1, 1)
+    chosen = counted.where((F.col("n") < n0 + n1) & (evidence >= least) & more).orderBy("term").toArrow()
     vocabulary = chosen.column("term").to_numpy().view(np.uint64)
     idf = np.log((n0 + n1 + 1) / (np.append(n0 + n1, chosen.column("n").to_numpy()) + 1)) + 1
     shipped = spark.sparkContext.broadcast(vocabulary)

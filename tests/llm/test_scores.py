@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from re import _parser as regex
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starforge.llm import languages, licences, pages, toxicity
@@ -51,8 +52,6 @@ def test_toxicity(spark):
 
 
 def test_nearest_equals_all_cosines():
-    import numpy as np
-
     rng = np.random.default_rng(3)
     examples = []
     for k in range(500):
@@ -70,6 +69,35 @@ def test_nearest_equals_all_cosines():
         assert np.allclose(np.repeat(cosines, index.sizes[found].astype(int)), near)
 
 
+def test_rare_toxic_words(spark):
+    """Made-up texts: 200 words mark toxic ones, each in a handful of examples."""
+    rng = random.Random(8)
+    common = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(2000)]
+    marks = ["".join(rng.choices("klmnopqrstuvwxyz", k=8)) for _ in range(200)]
+    rows = []
+    for k in range(12_000):
+        text, toxic = rng.choices(common, [1 / (i + 1) for i in range(2000)], k=rng.randint(10, 60)), int(k % 10 == 0)
+        if toxic:
+            text[rng.randrange(len(text))] = marks[k // 10 % 200]
+        rows.append((k, " ".join(text), toxic, k // 2000 == 5))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, apart boolean").repartition(4)
+    index = toxicity.fit(docs.where("NOT apart"), "toxic")
+    got = {r.id: r.score >= 0.5 for r in toxicity.score_toxicity(docs.where("apart"), index).collect()}
+    toxic = [got[k] for k, _, label, apart in rows if apart and label]
+    clean = [got[k] for k, _, label, apart in rows if apart and not label]
+    assert sum(toxic) >= 0.9 * len(toxic) and sum(clean) <= 0.01 * len(clean)
+
+
+def test_tied_examples_share_the_open_votes():
+    # Two close toxic examples, and 100 others that are all as far away.
+    examples = [(k, 1, [0, 1], [1, 8]) for k in range(2)] + [(9 + k, 0, [0, 2 + k % 2], [1, 1]) for k in range(100)]
+    index = toxicity.Neighbours(np.arange(1, 5, dtype=np.uint64), np.array([0.2, 9, 1, 1, 1.0]), examples, 0.02)
+    found, cosines = index.nearest(np.array([0, 1]), index.weights(np.array([0, 1]), np.array([1, 8])))
+    shares = index.shares(found, cosines)
+    assert np.isclose(shares @ index.sizes[found], toxicity.NEIGHBOURS) and shares[0] == 1 > shares[-1]
+    assert index.score(np.array([0, 1]), np.array([1, 8]))[0] > 0.9
+
+
 def test_licences(spark):
     cases = {
         "Licensed under the Apache License, Version 2.0.": (0, "", "apache-2.0"),
