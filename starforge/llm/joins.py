@@ -46,6 +46,8 @@ def spread_join(rows: DataFrame, entries: DataFrame, key: str, size: str) -> Dat
     hot = packed.orderBy(F.desc(f"entry.{size}"), key).limit(HOT_KEYS).withColumnRenamed("entry", "hot")
     met = rows.join(F.broadcast(hot), key, "left")
     met = met.withColumn("salt", F.when(F.col("hot").isNotNull(), F.xxhash64(*rows.columns)).otherwise(0))
-    rest = packed.withColumn("salt", F.lit(0).cast("long")).withColumnRenamed("entry", "cold")
-    found = met.join(rest, [key, "salt"], "left").withColumn("entry", F.coalesce("hot", "cold"))
+    # Keyed by a struct of both: partitioned by the key alone, as entries may be, hot rows would meet again.
+    rest = packed.where(F.col(key).isNotNull()).select(F.struct(F.col(key).alias("key"), F.lit(0).cast("long").alias("salt")).alias("probe"), F.col("entry").alias("cold"))
+    met = met.withColumn("probe", F.struct(F.col(key).alias("key"), F.col("salt").cast("long").alias("salt")))
+    found = met.join(rest, "probe", "left").withColumn("entry", F.coalesce("hot", "cold"))
     return found.select(*rows.columns, *[F.col(f"entry.{c}").alias(c) for c in fields])
