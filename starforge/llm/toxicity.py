@@ -1,13 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over a vocabulary of words and word beginnings that set the two labels
-apart. Word beginnings let an unseen ending still match. The examples' vectors lie in an inverted
-index whose postings are cut into blocks with the largest weight of each. A search bounds every
-block from those, opens the most promising first, and stops when no other can hold a nearer
-example, so its neighbours are exact. They vote by their cosine.
-
-Term 0 stands for any word. It is in every text, so its IDF is the lowest, and its frequency makes
-a marked word weigh more in a short text than in a long one.
+Texts become TF-IDF vectors over the words and word beginnings that set toxic texts apart. Word
+beginnings let an unseen ending still match. A term's IDF counts in proportion to how much more
+frequent it is in toxic examples, in whole steps, so words that are common everywhere weigh nothing.
+The examples' vectors lie in an inverted index whose postings are cut into blocks with the largest
+weight of each. A search bounds every block from those, opens the most promising first, and stops
+when no other can hold a nearer example, so its neighbours are exact. They vote by their cosine.
+
+Term 0 stands for any word. It is in every text, so its weight is low, and its frequency makes a
+marked word weigh more in a short text than in a long one.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ FAMILY_WORDS, FAMILY_HASHES = 3, 6
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_WEIGHT = 0.05
+LIFT_BITS = 4  # a term 16 times as frequent with label 1 has its plain IDF as weight
 
 
 def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,8 +212,11 @@ def fit(docs: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str =
     evidence = 2 * (part(F.col("n1"), max(n1, 1), rate) + part(F.col("n") - F.col("n1"), max(n0, 1), rate))
     more = F.col("n1") * max(n0, 1) > (F.col("n") - F.col("n1")) * max(n1, 1)
     chosen = counted.where((F.col("n") < n0 + n1) & (evidence >= least) & more).orderBy("term").toArrow()
-    vocabulary = chosen.column("term").to_numpy().view(np.uint64)
-    idf = np.log((n0 + n1 + 1) / (np.append(n0 + n1, chosen.column("n").to_numpy()) + 1)) + 1
+    seen, toxic = (chosen.column(c).to_numpy() for c in ("n", "n1"))
+    lift = np.log2((toxic / max(n1, 1)) / ((seen - toxic + 0.5) / (n0 + 0.5)))
+    weight = np.rint((np.log((n0 + n1 + 1) / (seen + 1)) + 1) * lift / LIFT_BITS)
+    vocabulary = chosen.column("term").to_numpy().view(np.uint64)[weight > 0]
+    idf = np.append(1.0, weight[weight > 0])
     shipped = spark.sparkContext.broadcast(vocabulary)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
