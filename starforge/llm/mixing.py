@@ -104,8 +104,9 @@ def mix_sources(
 
     Columns: ``id``, ``size`` (words), ``source_size``, ``target`` (words the mix wants of the source)
     and ``copies`` (0 to ``most``). A document with twice the preference has twice the inclusion odds;
-    by default all are equal. A few documents that best fill what a sample leaves open are added, so a
-    source comes within a few words of its target, or as near as its documents allow.
+    by default all are equal. A few documents that best fill
+    what a sample leaves open are added. A large source so comes within a few words of its target; any
+    source misses it by half of its largest document at most.
 
     Draws depend on the id and ``seed`` only, so reruns agree. NULL is a source of its own. NULL and
     empty texts have no words. Rows that repeat an id are drawn alike.

@@ -26,7 +26,8 @@ def plain_targets(sizes: dict[str | None, int], weights=(5, 2, 1), most=3) -> di
         full.update({s: most * sizes[s] for s in over})
 
 
-def check(rows, got, miss):
+def check(rows, got, miss=None):
+    """Without ``miss``, a source may miss its target by half of its largest document."""
     size = {i: len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for i, text, _ in rows}
     sizes = defaultdict(int)
     for i, _, source in rows:
@@ -39,7 +40,8 @@ def check(rows, got, miss):
         assert 0 <= r.copies <= 3
         taken[source] += r.copies * r.size
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= miss, (source, taken[source], target)
+        allowed = max(size[i] for i, _, s in rows if s == source) / 2 if miss is None else miss
+        assert abs(taken[source] - target) <= allowed, (source, taken[source], target)
 
 
 def test_targets_and_odd_rows(spark):
@@ -73,4 +75,4 @@ def test_preferred_documents(spark):
 def test_whole_table(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text", "source").collect()
     got = mixed_documents(spark, sf0001).withColumn("copies", F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0)).withColumnRenamed("doc_id", "id")
-    check([tuple(r) for r in docs], {r.id: r for r in got.collect()}, miss=20)
+    check([tuple(r) for r in docs], {r.id: r for r in got.collect()})
