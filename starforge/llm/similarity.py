@@ -9,9 +9,10 @@ comparing all pairs, and none is lost:
 3. Each remaining entry is matched by a few of its rarest n-grams, so many that two linked entries
    share one. Every n-gram's entries are first compared with one leader, which joins most
    near-copies into groups.
-4. The groups' n-grams form a matrix of tokens by groups. An entry meets another group only through
-   a token that both have early enough for the overlap still to reach the threshold; only the
-   members behind such a token are opened and compared.
+4. The groups' rarest n-grams form a matrix of tokens by groups. Through it an entry meets the groups
+   that can hold a partner. Each such group's union of n-grams is stored, and what an entry shares
+   with the union bounds what it shares with any member. Only the members of groups whose bound
+   reaches the threshold are opened and compared.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from starforge.sources.tables import read_table
 WORDS = 5
 PERCENT = 80
 BUCKET_KEYS = 1 << 20
+GROUP_SETS = 256  # about as many sets share a token union at most; larger groups have several
+FILTER_BITS = 1 << 28  # 32 MB at most are broadcast, whatever the number of documents
 
 
 def ngram_sets(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,15 +60,16 @@ def tested(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _entries(docs: DataFrame, n: int) -> DataFrame:
-    """``id``, ``size`` and ``set`` (the id of its n-gram set) of every document."""
+    """``id``, ``row`` (a hash of id and text), ``size`` and ``set`` (the id of its n-gram set) of every document."""
     kind = docs.schema["id"].dataType.simpleString()
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             _, offsets, names = ngram_sets(batch, n)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(offsets)), pa.array(names.view(np.int64))], ["id", "size", "set"])
+            columns = [batch.column("id"), batch.column("row"), pa.array(np.diff(offsets)), pa.array(names.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "size", "set"])
 
-    return materialize(docs.mapInArrow(described, f"id {kind}, size long, set long"))
+    return materialize(docs.mapInArrow(described, f"id {kind}, row long, size long, set long"))
 
 
 def _may_link(docs: DataFrame, entries: DataFrame, n: int, percent: int) -> DataFrame:
@@ -100,7 +104,8 @@ def _may_link(docs: DataFrame, entries: DataFrame, n: int, percent: int) -> Data
     hits = told.groupBy("bucket").applyInArrow(summed, "set long, hits long")
     spare = F.col("size") - F.ceil(F.col("size") * percent / 100)
     looked = F.least("size", spare + 1 + F.floor(F.col("size") / 8))
-    sets = entries.where("size > 0").groupBy("set", "size").agg(F.min("id").alias("first"))
+    least = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
+    sets = entries.where("size > 0").groupBy("set", "size").agg(least.alias("least")).select("set", "size", F.col("least.id").alias("first"), "least.row")
     return sets.join(hits, "set").where(looked - F.col("hits") <= spare).drop("hits")
 
 
@@ -114,25 +119,37 @@ def _occurrences(tokens: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np
     return tokens, owners, counts[which]
 
 
-def _with_tokens(docs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
+def _rows_in(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents whose ``row`` is among those of ``sets``, and few others.
+
+    A bitmap of hashed rows is broadcast. Its size is fixed; a fuller one only lets more rows pass.
+    """
+    slot = F.pmod("row", F.lit(FILTER_BITS))
+    page, bit = F.shiftright(slot, 15), slot.bitwiseAND(F.lit((1 << 15) - 1))
+    pages = sets.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = docs.withColumn("page", page).join(F.broadcast(pages), "page")
+    return met.where(F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1).select(*docs.columns)
+
+
+def _with_tokens(docs: DataFrame, sets: DataFrame, n: int, name: str) -> DataFrame:
     """``set``, ``size``, ``first`` and ``tokens`` of the given sets, read from their first document.
 
-    The table is bucketed by set, so comparing pairs later moves the pairs and not the tokens.
+    The table ``name`` is bucketed by set, so comparing pairs later moves the pairs and not the tokens.
     """
-    spark, name = docs.sparkSession, f"ngram_sets_{uuid.uuid4().hex}"
+    spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kind = sets.schema["first"].dataType.simpleString()
-    chosen = docs.join(sets, docs["id"].eqNullSafe(sets["first"])).select("first", "set", "text")
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             tokens, offsets, names = ngram_sets(batch, n)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.view(np.int64)))
-            found = pa.RecordBatch.from_arrays([batch.column("set"), pa.array(np.diff(offsets)), batch.column("first"), lists], ["set", "size", "first", "tokens"])
-            yield found.filter(pa.array(names.view(np.int64) == batch.column("set").to_numpy()))
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), lists], ["set", "tokens"])
 
-    found = chosen.mapInArrow(listed, f"set long, size long, first {kind}, tokens array<long>")
-    writer = found.repartition(buckets, "set").dropDuplicates(["set"]).write.bucketBy(buckets, "set").sortBy("set")
+    # The lists are moved, not the texts; a few are of sets not asked for.
+    found = _rows_in(docs, sets).select("text").mapInArrow(listed, "set long, tokens array<long>")
+    found = found.repartition(buckets, "set").dropDuplicates(["set"]).join(sets.select("set", "size", "first"), "set")
+    writer = found.write.bucketBy(buckets, "set").sortBy("set")
     writer.option("path", scratch_dir(spark, "ngram-sets")).saveAsTable(name)
     return spark.table(name)
 
@@ -199,27 +216,57 @@ def _close(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _token_groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``set``, ``component`` and ``group`` of every set: linked sets, about ``GROUP_SETS`` a group at most."""
+    linked = connected_components(sets.select(F.col("set").alias("node")), links).withColumnRenamed("node", "set")
+    sizes = linked.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    part = F.pmod(F.xxhash64("set"), F.ceil(F.col("members") / GROUP_SETS))
+    found = spread_join(linked, sizes, "component", "members")
+    return materialize(found.select("set", "component", F.xxhash64("component", part).alias("group")))
+
+
+def _needed(a: Column, b: Column, percent: int) -> Column:
+    """How many n-grams two sets of these sizes must share to link."""
+    return F.ceil((a + b) * percent / (100 + percent))
+
+
+def _open_groups(sets: DataFrame, early: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``src``, ``dst`` of sets in different components that may link: each set with the smaller ones of groups it can reach."""
+    early = early.join(groups, "set")
+    matrix = early.where("indexed").groupBy("token", "group", "component").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max(F.col("size") - F.col("at")).alias("reach")
+    )
+    queries = early.select("token", *[F.col(c).alias("q_" + c) for c in ("set", "size", "at", "component")])
+    # No partner is smaller than this.
+    smallest = F.greatest("least", F.ceil(F.col("q_size") * percent / 100))
+    needed = _needed(smallest, F.col("q_size"), percent)
+    met = matrix.join(queries, "token").where(
+        (F.col("component") != F.col("q_component"))
+        & (F.col("least") <= F.col("q_size"))
+        & (F.col("most") >= smallest)
+        & (F.least("reach", F.col("q_size") - F.col("q_at")) >= needed)
+    )
+    met = materialize(met.groupBy("q_set", "q_size", "group").agg(F.min(needed).alias("needed")))
+
+    members = groups.join(met.select("group").distinct(), "group", "left_semi")
+    tokens = sets.select("set", "tokens").join(members, "set").select("group", F.explode("tokens").alias("token"))
+    unions = tokens.groupBy("group").agg(F.collect_set("token").alias("union"))
+    asked = met.join(sets.select(F.col("set").alias("q_set"), "tokens").hint("merge"), "q_set").join(unions, "group")
+    reached = asked.where(F.size(F.array_intersect("tokens", "union")) >= F.col("needed")).select("q_set", "q_size", "group")
+
+    opened = reached.join(members.join(sets.select("set", "size"), "set"), "group")
+    smaller = (F.struct("size", "set") < F.struct("q_size", "q_set")) & _close(F.col("size"), F.col("q_size"), percent)
+    return opened.where(smaller).select(F.col("set").alias("src"), F.col("q_set").alias("dst"))
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Enough links between sets to join all that are connected by any."""
     early = _early_tokens(sets, percent)
     leaders = early.groupBy("token").agg(F.min(F.struct("first", "set", "size")).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = early.join(leaders, "token").where((F.col("set") != F.col("leader.set")) & _close(F.col("size"), F.col("leader.size"), percent))
+    stars = spread_join(early, leaders, "token", "n").where((F.col("set") != F.col("leader.set")) & _close(F.col("size"), F.col("leader.size"), percent))
     links = _linked(stars.select(F.col("leader.set").alias("src"), F.col("set").alias("dst")).distinct(), sets, percent)
-
-    groups = connected_components(sets.select(F.col("set").alias("node")), links)
-    early = early.join(groups.withColumnRenamed("node", "set"), "set")
-    larger = early.select("token", *[F.col(c).alias("q_" + c) for c in ("set", "size", "at", "component")])
-    least = F.ceil((F.col("size") + F.col("q_size")) * percent / (100 + percent))
-    reach = F.least(F.col("size") - F.col("at"), F.col("q_size") - F.col("q_at"))
-    opened = early.where("indexed").join(
-        larger,
-        (early["token"] == larger["token"])
-        & (F.col("component") != F.col("q_component"))
-        & (F.struct("size", "set") < F.struct("q_size", "q_set"))
-        & _close(F.col("size"), F.col("q_size"), percent)
-        & (reach >= least),
-    )
-    return links.unionByName(_linked(opened.select(F.col("set").alias("src"), F.col("q_set").alias("dst")).distinct(), sets, percent))
+    opened = _open_groups(sets, early, _token_groups(sets, links), percent)
+    return links.unionByName(_linked(opened, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,15 +277,18 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, percent: int = PERCENT, id_
     word link with nothing. A NULL id takes part in links but is nobody's component unless all ids
     there are NULL.
     """
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    spark, name = docs.sparkSession, f"ngram_sets_{uuid.uuid4().hex}"
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     entries = _entries(docs, n)
-    sets = _with_tokens(docs, materialize(_may_link(docs, entries, n, percent)), n)
+    sets = _with_tokens(docs, materialize(_may_link(docs, entries, n, percent)), n, name)
     groups = connected_components(sets.select(F.col("set").alias("node")), _links(sets, percent)).withColumnRenamed("node", "set")
     firsts = groups.join(sets.select("set", "first"), "set")
     firsts = firsts.join(firsts.groupBy("component").agg(F.min("first").alias("least")), "component").select("set", "least")
+    firsts = materialize(firsts)
+    spark.sql(f"DROP TABLE {name}")
     every = entries.where("size > 0").groupBy("set").agg(F.min("id").alias("own"), F.count(F.lit(1)).alias("copies"))
     every = every.join(firsts, "set", "left").select("set", F.coalesce("least", "own").alias("component"), "copies")
-    found = spread_join(entries, every, "set", "copies")
+    found = spread_join(entries.drop("row"), every, "set", "copies")
     return found.select("id", "size", F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id")).alias("component"))
 
 
