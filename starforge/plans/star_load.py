@@ -13,6 +13,9 @@ the same computation with a single batch and the current tables as ``existing``.
 from __future__ import annotations
 
 import datetime as _dt
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -38,6 +41,8 @@ from starforge.operators.flatten import flatten_postings, posting_rejects_batch,
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.session import scratch_dir
 
+LOAD_STAGES = ("staging", "dimensions", "facts")
+
 
 def default_load_ts() -> _dt.datetime:
     """The load time stamped on a run's rows: now, in UTC, to the second, without a zone."""
@@ -286,33 +291,59 @@ def run_load(
         batches.select("load_id", "source_file", "load_ts", F.lit("started").alias("status"),
                        F.lit(0).alias("writes_done"), now.alias("logged_at"), F.lit(run).alias("run"))
     )
-    load.prepare()
+    seconds, written = dict.fromkeys(LOAD_STAGES, 0.0), dict.fromkeys(LOAD_STAGES, 0)
+
+    @contextmanager
+    def timed(stage: str) -> Iterator[None]:
+        began = time.monotonic()
+        yield
+        seconds[stage] += time.monotonic() - began
+
+    with timed("staging"):
+        _ = load.staging
+    with timed("dimensions"):
+        load.compute_dimensions(dimension_tables())
+    with timed("facts"):
+        load.prepare()
     for done, table in enumerate(WRITE_ORDER, start=1):
-        if table == STAGING_TABLE:
-            # A run whose batches were all rejected leaves staging as the last good batch left it.
-            if load.last_accepted_load_id is not None:
-                warehouse.replace_staging(load.staging_table())
-        elif table in DIMENSIONS_BY_TABLE:
-            warehouse.write_loads(table, load.dimension(table), run)
-        else:
-            warehouse.write_loads(table, load.fact(table), run)
+        stage = "staging" if table == STAGING_TABLE else "dimensions" if table in DIMENSIONS_BY_TABLE else "facts"
+        with timed(stage):
+            written[stage] += _write_table(warehouse, load, table, run)
         if stop_after is not None and done >= stop_after:
             raise LoadInterrupted(f"stopped after {done} writes")
     warehouse.write_calendar(load.calendar())
-    warehouse.append_log(
-        batches.select(
-            "load_id",
-            "source_file",
-            "load_ts",
-            F.when(F.col("accepted"), F.lit("complete")).otherwise(F.lit("rejected")).alias("status"),
-            F.lit(len(WRITE_ORDER)).alias("writes_done"),
-            now.alias("logged_at"),
-            F.lit(run).alias("run"),
-        )
+    outcomes = batches.select(
+        "load_id",
+        "source_file",
+        "load_ts",
+        F.when(F.col("accepted"), F.lit("complete")).otherwise(F.lit("rejected")).alias("status"),
+        F.lit(len(WRITE_ORDER)).alias("writes_done"),
+        now.alias("logged_at"),
+        F.lit(run).alias("run"),
+    )
+    stages = F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(written[s]).alias("n"), F.lit(seconds[s]).alias("seconds")) for s in LOAD_STAGES])
+    measured = (
+        batches.agg(F.min("load_id").alias("load_id"), F.min("load_ts").alias("load_ts"), F.min("file_modified").alias("oldest_file"))
+        .where("load_id is not null")
+        .select("*", F.explode(stages).alias("s"))
+        .select("load_id", "load_ts", F.lit("measured").alias("status"), now.alias("logged_at"), F.lit(run).alias("run"),
+                "oldest_file", "s.stage", F.col("s.n").alias("rows_written"), "s.seconds")
     )
+    warehouse.append_log(outcomes.unionByName(measured, allowMissingColumns=True))
     return load
 
 
+def _write_table(warehouse, load: StarLoad, table: str, run: str) -> int:
+    """Write what a run adds to a table; returns the number of rows, for staging those of all its batches."""
+    if table == STAGING_TABLE:
+        # A run whose batches were all rejected leaves staging as the last good batch left it.
+        if load.last_accepted_load_id is None:
+            return 0
+        warehouse.replace_staging(load.staging_table())
+        return load.batches.where("accepted").agg(F.sum("staged_rows")).first()[0]
+    return warehouse.write_loads(table, load.dimension(table) if table in DIMENSIONS_BY_TABLE else load.fact(table), run)
+
+
 def warehouse_row_counts(warehouse) -> DataFrame:
     """One row per star table with the row count readers see (completed loads only)."""
     spark = warehouse.spark
