@@ -341,7 +341,9 @@ def _write_table(warehouse, load: StarLoad, table: str, run: str) -> int:
             return 0
         warehouse.replace_staging(load.staging_table())
         return load.batches.where("accepted").agg(F.sum("staged_rows")).first()[0]
-    return warehouse.write_loads(table, load.dimension(table) if table in DIMENSIONS_BY_TABLE else load.fact(table), run)
+    warehouse.write_loads(table, load.dimension(table) if table in DIMENSIONS_BY_TABLE else load.fact(table), run)
+    # Parquet footers hold the counts, so this reads no rows.
+    return warehouse.stored_rows(table).where(F.col("run") == run).count()
 
 
 def warehouse_row_counts(warehouse) -> DataFrame:
