@@ -9,7 +9,7 @@ smallest non-NULL age among its elements there. Every report below starts from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import (
@@ -177,21 +177,25 @@ def approx_time_to_apply_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def age_band(age: str) -> Column:
+    """Ten-year band of an age column, with bands for unknown and implausible ages."""
+    years = F.col(age)
+    return (
+        F.when(years.isNull(), "unknown")
+        .when((years < 14) | (years > 100), "invalid")
+        .when(years < 20, "under_20")
+        .when(years < 30, "20_29")
+        .when(years < 40, "30_39")
+        .when(years < 50, "40_49")
+        .when(years < 60, "50_59")
+        .otherwise("60_plus")
+    )
+
+
 def applicant_age_bands_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications per sector and ten-year age band, unknown and implausible ages kept."""
     apps = calendar_applications(read_postings(spark, data_dir))
-    age = F.col("age")
-    band = (
-        F.when(age.isNull(), "unknown")
-        .when((age < 14) | (age > 100), "invalid")
-        .when(age < 20, "under_20")
-        .when(age < 30, "20_29")
-        .when(age < 40, "30_39")
-        .when(age < 50, "40_49")
-        .when(age < 60, "50_59")
-        .otherwise("60_plus")
-    )
-    return apps.groupBy("sector", band.alias("band")).agg(F.count(F.lit(1)).cast("long").alias("applications"))
+    return apps.groupBy("sector", age_band("age").alias("band")).agg(F.count(F.lit(1)).cast("long").alias("applications"))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Record order is file modification time, then file path, then record number. Snapshots are
 one associative aggregation (see :mod:`starforge.operators.snapshots`); histories that compare a
-record with the one before it use the globally numbered neighbour join of
-:mod:`starforge.operators.sequence` instead of per-key windows.
+record with the one before it use the sorted pass of :mod:`starforge.operators.sequence` instead of
+per-key windows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import epoch_to_date, epoch_to_timestamp, plausible_seconds
 from starforge.operators.flatten import applicant_count
-from starforge.operators.sequence import differs, number_in_order, with_next, with_previous
+from starforge.operators.sequence import differs, with_earlier
 from starforge.operators.snapshots import RECORD_ORDER, VERSION, latest_state, merge_latest, unpack
 from starforge.sources.tables import read_postings
 
@@ -101,18 +101,17 @@ def latest_posting_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def advert_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of each advert's status: one row per run of an unchanged status."""
     records = _advert_records(read_postings(spark, data_dir)).select("advert_id", *RECORD_ORDER, "status")
-    numbered = number_in_order(records, ["advert_id"], list(RECORD_ORDER))
-    flagged = with_previous(numbered, ["advert_id"], ["status"])
-    starts = flagged.where(~F.col("prev__exists") | differs("status", "prev_status")).select(
+    flagged = with_earlier(records, ["advert_id"], RECORD_ORDER, ["status"])
+    starts = flagged.where(~F.col("prev_exists") | differs("status", "prev_status")).select(
         "advert_id", *RECORD_ORDER, "status"
     )
-    runs = with_next(number_in_order(starts, ["advert_id"], list(RECORD_ORDER)), ["advert_id"], ["file_modified"])
+    runs = with_earlier(starts, ["advert_id"], RECORD_ORDER, ["file_modified"], prefix="next_", backwards=True)
     return runs.select(
         "advert_id",
         "status",
         F.col("file_modified").alias("valid_from"),
         F.col("next_file_modified").alias("valid_to"),
-        (~F.col("next__exists")).alias("is_current"),
+        (~F.col("next_exists")).alias("is_current"),
     )
 
 
@@ -134,13 +133,13 @@ def company_sector_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def advert_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from an advert's publication to the first delivery that shows it closed."""
-    postings = read_postings(spark, data_dir).where(F.col("adverts.id").isNotNull())
+def advert_lifetimes(postings: DataFrame) -> DataFrame:
+    """Per advert: publication, first closed delivery and the days between, with its latest sector and delivery."""
     closed = F.col("adverts.status").isin(CLOSED_STATUSES)
-    per_advert = postings.groupBy(F.col("adverts.id").alias("advert_id")).agg(
+    per_advert = postings.where(F.col("adverts.id").isNotNull()).groupBy(F.col("adverts.id").alias("advert_id")).agg(
         F.min(F.struct(*RECORD_ORDER, F.col("adverts.publicationDateTime").alias("pub"))).alias("first"),
         F.min(F.when(closed, F.struct(*RECORD_ORDER))).alias("closed"),
+        F.max(F.struct(*RECORD_ORDER, "sector")).alias("latest"),
     )
     published = epoch_to_date(F.col("first.pub"))
     closed_seen = F.col("closed.file_modified")
@@ -149,9 +148,16 @@ def advert_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
         published.alias("published"),
         closed_seen.alias("closed_seen"),
         F.datediff(F.to_date(closed_seen), published).cast("int").alias("days_open"),
+        "latest.sector",
+        F.col("latest.file_modified").alias("last_seen"),
     )
 
 
+def advert_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from an advert's publication to the first delivery that shows it closed."""
+    return advert_lifetimes(read_postings(spark, data_dir)).select("advert_id", "published", "closed_seen", "days_open")
+
+
 def posting_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each re-delivery of a posting: status and active-days changes and the applicant delta."""
     records = read_postings(spark, data_dir).where(F.col("id").isNotNull()).select(
@@ -161,8 +167,7 @@ def posting_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("adverts.activeDays").alias("active_days"),
         F.coalesce(applicant_count(), F.lit(0)).alias("applicants_n"),
     )
-    numbered = number_in_order(records, ["id"], list(RECORD_ORDER))
-    paired = with_previous(numbered, ["id"], ["status", "active_days", "applicants_n"]).where("prev__exists")
+    paired = with_earlier(records, ["id"], RECORD_ORDER, ["status", "active_days", "applicants_n"]).where("prev_exists")
     return paired.select(
         "id",
         "source_file",
@@ -176,9 +181,9 @@ def posting_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of applications per applicant name, split where the gap exceeds an hour.
 
-    A session starts at a name's first application or after a gap above 3,600 seconds; it ends
-    just before the name's next start. Both neighbours come from position joins, so a very
-    frequent name is not processed by a single task.
+    A session starts at a name's first application or after a gap above 3,600 seconds. Each later
+    application finds the start before it in a sorted pass, so a very frequent name is not processed
+    by a single task.
     """
     postings = read_postings(spark, data_dir).where(F.col("id").isNotNull())
     apps = (
@@ -194,24 +199,11 @@ def applicant_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     names = ["first_name", "last_name"]
-    numbered = number_in_order(apps, names, ["t", "id"])
-    flagged = with_previous(numbered, names, ["t"])
-    starts = flagged.where(~F.col("prev__exists") | ((F.col("t") - F.col("prev_t")) > 3600)).select(
-        *names, "t", "id", F.col("_pos").alias("start_pos")
-    )
-    last_pos = numbered.groupBy(*names).agg(F.max("_pos").alias("last_pos"))
-    ordered_starts = number_in_order(starts, names, ["t", "id"])
-    with_following = with_next(ordered_starts, names, ["start_pos"])
-    bounded = with_following.join(last_pos, names).select(
-        *names,
-        F.col("t").alias("start_t"),
-        "start_pos",
-        F.when(F.col("next__exists"), F.col("next_start_pos") - 1).otherwise(F.col("last_pos")).alias("end_pos"),
-    )
-    ends = numbered.select(F.col("_pos").alias("end_pos"), F.col("t").alias("end_t"))
-    return bounded.join(ends, "end_pos").select(
-        *names,
-        epoch_to_timestamp("start_t").alias("session_start"),
-        epoch_to_timestamp("end_t").alias("session_end"),
-        (F.col("end_pos") - F.col("start_pos") + 1).cast("long").alias("applications"),
+    gaps = with_earlier(apps, names, ["t", "id"], ["t"])
+    flagged = gaps.withColumn("starts", ~F.col("prev_exists") | ((F.col("t") - F.col("prev_t")) > 3600)).select(*names, "t", "id", "starts")
+    placed = with_earlier(flagged, names, ["t", "id"], ["t"], prefix="start_", among=F.col("starts"))
+    start = F.when(F.col("starts"), F.col("t")).otherwise(F.col("start_t"))
+    sessions = placed.groupBy(*names, start.alias("start")).agg(F.max("t").alias("end"), F.count(F.lit(1)).alias("applications"))
+    return sessions.select(
+        *names, epoch_to_timestamp("start").alias("session_start"), epoch_to_timestamp("end").alias("session_end"), "applications"
     )
