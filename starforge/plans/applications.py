@@ -9,6 +9,8 @@ smallest non-NULL age among its elements there. Every report below starts from
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from starforge.operators.snapshots import RECORD_ORDER
 from starforge.sources.tables import read_postings
 
 APPLICATION_KEY = ["id", "first_name", "last_name", "application_date"]
+ATTRIBUTES = ("company", "sector", "city", "title", "publication")
 
 
 def application_elements(postings: DataFrame) -> DataFrame:
@@ -60,47 +63,37 @@ def application_elements(postings: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate_applications(postings: DataFrame) -> DataFrame:
-    """One row per distinct application with attributes from its latest record."""
+def deduplicate_applications(postings: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+    """One row per distinct application with attributes from its latest record.
+
+    Every application carries its attributes through the shuffle, so name only those needed.
+    """
     elements = application_elements(postings)
-    # Ordering inside the latest record: an element with an age beats one without, and the
-    # smallest age wins, so max() of this struct yields the record's minimum non-NULL age.
-    latest = F.struct(
-        *RECORD_ORDER,
-        F.col("age").isNotNull().alias("has_age"),
-        (-F.col("age").cast("long")).alias("neg_age"),
-        "age",
-        "company",
-        "sector",
-        "city",
-        "title",
-        "publication",
-    )
+    # Ordering inside the latest record: an element with an age beats one without, as NULL is the
+    # least value, and the smallest age wins, so max() yields the record's minimum non-NULL age.
+    latest = F.struct(*RECORD_ORDER, (-F.col("age").cast("long")).alias("neg_age"), *attributes)
     grouped = elements.groupBy(*APPLICATION_KEY).agg(
         F.max(latest).alias("v"), F.min("file_modified").alias("first_seen")
     )
     return grouped.select(
         *APPLICATION_KEY,
         epoch_to_date("application_date").alias("application_day"),
-        "v.company",
-        "v.sector",
-        "v.city",
-        "v.title",
-        "v.age",
+        *[f"v.{name}" for name in attributes if name != "publication"],
+        (-F.col("v.neg_age")).cast("int").alias("age"),
         "first_seen",
-        "v.publication",
+        *[f"v.{name}" for name in attributes if name == "publication"],
     )
 
 
-def calendar_applications(postings: DataFrame) -> DataFrame:
+def calendar_applications(postings: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Deduplicated applications whose day lies within the calendar."""
-    apps = deduplicate_applications(postings)
+    apps = deduplicate_applications(postings, attributes)
     return apps.where(date_key("application_date").isNotNull()).withColumn("day", F.col("application_day"))
 
 
 def dedup_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications re-sent across deliveries collapsed to one row each."""
-    return deduplicate_applications(read_postings(spark, data_dir)).drop("publication")
+    return deduplicate_applications(read_postings(spark, data_dir), ATTRIBUTES[:-1])
 
 
 def applications_by_company_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fixtures import B1, B2, T1, T2, postings_df
 from starforge.operators import facts
+from starforge.plans import applications
 from starforge.plans.star_load import StarLoad
 
 
@@ -18,3 +19,8 @@ def test_applications_carry_no_posting_text(spark, monkeypatch):
     StarLoad(postings_df(spark, [("b1", T1, B1), ("b2", T2, B2)])).fact("fact_job_applicant")
     with_names = [columns for columns in carried if "applicants_lastname" in columns]
     assert with_names and not any(columns & {"company", "title", "city"} for columns in with_names)
+
+
+def test_deduplication_carries_named_attributes_only(spark, sf0001):
+    plan = applications.dedup_applications(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "publicationDateTime" not in plan.split("Relation")[0]
