@@ -129,7 +129,13 @@ def _time_to_apply(apps: DataFrame) -> DataFrame:
     )
 
 
-def lower_medians(df: DataFrame, group_col: str, value_col: str, tie_cols: list[str]) -> DataFrame:
+def numbered_values(df: DataFrame, group_col: str, value_col: str, tie_cols: Sequence[str] = ()) -> DataFrame:
+    """A written copy of the values, numbered in order: group ``_g``, value ``_v`` and position ``_pos``."""
+    values = df.select(F.col(group_col).alias("_g"), F.col(value_col).alias("_v"), *tie_cols)
+    return assign_surrogate_keys(values, ["_g", "_v", *tie_cols], "_pos")
+
+
+def lower_medians(df: DataFrame, group_col: str, value_col: str, tie_cols: Sequence[str] = ()) -> DataFrame:
     """Exact lower median of ``value_col`` per group: the smallest value with at least half the
     group's values at or below it.
 
@@ -137,9 +143,11 @@ def lower_medians(df: DataFrame, group_col: str, value_col: str, tie_cols: list[
     so a group holding most rows is still spread over many tasks; the median is then the row at
     position ``first + ceil(n / 2) - 1`` of its group.
     """
-    numbered = assign_surrogate_keys(
-        df.select(F.col(group_col).alias("_g"), F.col(value_col).alias("_v"), *tie_cols), ["_g", "_v", *tie_cols], "_pos"
-    )
+    return medians_of_numbered(numbered_values(df, group_col, value_col, tie_cols), group_col)
+
+
+def medians_of_numbered(numbered: DataFrame, group_col: str) -> DataFrame:
+    """The lower medians of :func:`numbered_values`."""
     bounds = numbered.groupBy("_g").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     target = bounds.select((F.col("_first") + F.ceil(F.col("_n") / F.lit(2)) - F.lit(1)).cast("long").alias("_pos"))
     picked = numbered.join(target, "_pos")
@@ -148,11 +156,13 @@ def lower_medians(df: DataFrame, group_col: str, value_col: str, tie_cols: list[
 
 def time_to_apply_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from publication to application per sector: count, exact lower median and mean."""
-    days = _time_to_apply(calendar_applications(read_postings(spark, data_dir)))
-    stats = days.groupBy("sector").agg(
-        F.count(F.lit(1)).cast("long").alias("applications"), F.avg("days").alias("mean_days")
+    days = _time_to_apply(calendar_applications(read_postings(spark, data_dir), ("sector", "publication")))
+    # The applications are told apart once; both figures read the numbered copy. Ties keep hot values spread over tasks.
+    numbered = numbered_values(days, "sector", "days", ["application_date", "id"])
+    stats = numbered.groupBy(F.col("_g").alias("sector")).agg(
+        F.count(F.lit(1)).cast("long").alias("applications"), F.avg("_v").alias("mean_days")
     )
-    medians = lower_medians(days, "sector", "days", APPLICATION_KEY).withColumnRenamed("sector", "_sector")
+    medians = medians_of_numbered(numbered, "sector").withColumnRenamed("sector", "_sector")
     joined = stats.join(medians, stats["sector"].eqNullSafe(medians["_sector"]), "left")
     return joined.select("sector", "applications", F.col("median").alias("median_days"), "mean_days")
 
@@ -163,7 +173,7 @@ def approx_time_to_apply_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     ``percentile_approx`` keeps a bounded-size quantile summary per group and merges summaries
     across partitions; accuracy 10,000 bounds the rank error at 1/10,000 of the group size.
     """
-    days = _time_to_apply(deduplicate_applications(read_postings(spark, data_dir)))
+    days = _time_to_apply(deduplicate_applications(read_postings(spark, data_dir), ("sector", "publication")))
     q = F.percentile_approx("days", [0.5, 0.9, 0.99], 10000)
     return days.groupBy("sector").agg(F.count(F.lit(1)).cast("long").alias("applications"), q.alias("q")).select(
         "sector", "applications", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")

@@ -24,3 +24,9 @@ def test_applications_carry_no_posting_text(spark, monkeypatch):
 def test_deduplication_carries_named_attributes_only(spark, sf0001):
     plan = applications.dedup_applications(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "publicationDateTime" not in plan.split("Relation")[0]
+
+
+def test_time_to_apply_tells_applications_apart_once(spark, sf0001):
+    """Both figures read the numbered copy, not the postings again."""
+    files = applications.time_to_apply_by_sector(spark, sf0001).inputFiles()
+    assert files and not any("postings.parquet" in name for name in files)
