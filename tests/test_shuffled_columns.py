@@ -6,6 +6,7 @@ from fixtures import B1, B2, T1, T2, postings_df
 from starforge.operators import facts
 from starforge.plans import applications
 from starforge.plans.star_load import StarLoad
+from starforge.sources.tables import read_postings
 
 
 def test_applications_carry_no_posting_text(spark, monkeypatch):
@@ -22,7 +23,7 @@ def test_applications_carry_no_posting_text(spark, monkeypatch):
 
 
 def test_deduplication_carries_named_attributes_only(spark, sf0001):
-    plan = applications.dedup_applications(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    plan = applications.deduplicate_applications(read_postings(spark, sf0001), ["sector"])._jdf.queryExecution().optimizedPlan().toString()
     assert "publicationDateTime" not in plan.split("Relation")[0]
 
 
