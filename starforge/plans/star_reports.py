@@ -199,7 +199,7 @@ def null_key_reentries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fact table and key column: facts whose key stayed NULL, and all facts."""
-    load = StarLoad(read_postings(spark, data_dir))
+    load = StarLoad(read_postings(spark, data_dir)).prepare()
     parts = []
     for f in FACTS:
         facts = load.full_fact(f.table)
